@@ -73,7 +73,9 @@ def flag_gouging(history: DataFrame) -> DataFrame:
     )
 
 
-def top_deals(catalog: DataFrame, history: DataFrame, min_discount: int = 25, limit: int | None = None) -> DataFrame:
+def top_deals(
+    catalog: DataFrame, history: DataFrame, min_discount: int = 25, limit: int | None = None, ranked: bool = False
+) -> DataFrame:
     """Catalog products whose latest discount is strictly above ``min_discount``, deepest first.
 
     Ties on the discount are settled by product_id.  ``limit`` keeps the
@@ -91,11 +93,16 @@ def top_deals(catalog: DataFrame, history: DataFrame, min_discount: int = 25, li
     )
     # Exact order on the rational discount n/d (d > 0 here): sort by the
     # decimal quotient at high scale, then by product_id.
-    ordered = deals.orderBy(
-        (F.col("_n").cast("decimal(20,0)") / F.col("_d").cast("decimal(20,0)")).desc(), F.col("product_id").asc()
-    )
+    order = [(F.col("_n").cast("decimal(20,0)") / F.col("_d").cast("decimal(20,0)")).desc(), F.col("product_id").asc()]
+    ordered = deals.orderBy(*order)
     if limit is not None:
         ordered = ordered.limit(limit)
+    if ranked:
+        # ``_rank`` numbers the deals in order; it needs a limit, so the
+        # window spans at most ``limit`` rows.
+        if limit is None:
+            raise ValueError("ranked deals need a limit")
+        return ordered.withColumn("_rank", F.row_number().over(Window.orderBy(*order))).select(*DEAL_COLS, "_rank")
     return ordered.select(*DEAL_COLS)
 
 
