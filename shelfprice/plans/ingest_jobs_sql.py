@@ -118,3 +118,52 @@ CAPTURE_CHANGES_SQL = _capture("run_id = 81")
 INGEST_RUN_SQL = CAPTURE_CHANGES_SQL
 INGEST_CARD_RUNS_SQL = _capture("true")
 INGEST_RUN_SEQUENCE_SQL = INGEST_CARD_RUNS_SQL
+
+# -- streaming jobs -----------------------------------------------------------
+
+
+def _ord_text(prefix: str = "") -> str:
+    """ORD as fixed-width text, so that text order is ORD order with NULL prices first."""
+    p = prefix
+
+    def money(c: str) -> str:
+        return f"CASE WHEN {p}{c} IS NULL THEN '0000000000000' ELSE '1' || lpad(CAST(CAST({p}{c} * 100 AS BIGINT) AS VARCHAR), 12, '0') END"
+
+    return (
+        f"lpad(CAST(epoch_us({p}observed_at) AS VARCHAR), 17, '0') || lpad(CAST({p}run_id AS VARCHAR), 12, '0') || "
+        f"lpad(CAST({p}page_id AS VARCHAR), 12, '0') || lpad(CAST({p}position AS VARCHAR), 10, '0') || "
+        f"{money('price')} || {money('sale_price')}"
+    )
+
+
+CHANGE_STREAM_SQL = f"""WITH cards_in AS (SELECT * FROM card_texts WHERE run_id IN (SELECT run_id FROM scrape_runs)),
+{PARSED_CTE},
+valid AS (SELECT *, {_ord_text()} AS ord FROM parsed WHERE NOT parse_error),
+accepted AS (
+  SELECT * FROM (
+    SELECT *, max(ord) OVER (PARTITION BY name ORDER BY landed_at, ord ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+    FROM valid) WHERE seen IS NULL OR ord > seen),
+emitted AS (
+  SELECT *, row_number() OVER w AS rn, lag(price) OVER w AS pp, lag(sale_price) OVER w AS ps
+  FROM accepted WINDOW w AS (PARTITION BY name ORDER BY ord))
+SELECT name, run_id, observed_at, page_id, position, price, sale_price FROM emitted
+WHERE rn = 1 OR price IS DISTINCT FROM pp OR sale_price IS DISTINCT FROM ps"""
+
+INGEST_STREAM_SQL = INGEST_CARD_RUNS_SQL
+
+WATCHLIST_ALERT_STREAM_SQL = f"""WITH {OBSERVATIONS_CTE},
+last AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id, name ORDER BY {ORD_ASC.replace('NULLS FIRST', 'DESC NULLS LAST')}) AS rn FROM obs)
+  WHERE rn = 1)
+SELECT l.run_id, w.subscriber_id, l.name, coalesce(l.sale_price, l.price) AS effective_price, w.target_price
+FROM last l JOIN watchlist w ON lower(l.name) = lower(w.name)
+WHERE coalesce(l.sale_price, l.price) < w.target_price"""
+
+
+def _daily_names() -> str:
+    from shelfprice.plans.legacy_reports_sql import daily_share_sql
+
+    return f"WITH {OBSERVATIONS_CTE} " + daily_share_sql("obs", key="name")
+
+
+DAILY_SALE_SHARE_STREAM_SQL = _daily_names()

@@ -142,11 +142,11 @@ KPI_BANDS_SQL = _banded(HISTORY_VALID)
 SHELF_KPIS_SQL = f"WITH {LATEST_HISTORY_CTE} " + _banded("latest")
 
 
-def daily_share_sql(source: str) -> str:
+def daily_share_sql(source: str, key: str = "product_id") -> str:
     return f"""SELECT sale_date, products, on_sale,
   CAST(((20000 * on_sale + products) // (2 * products)) / 100.0 AS DECIMAL(5,2)) AS sale_pct
-FROM (SELECT CAST(timezone('UTC', observed_at) AS DATE) AS sale_date, count(DISTINCT product_id) AS products,
-        count(DISTINCT CASE WHEN sale_price IS NOT NULL THEN product_id END) AS on_sale
+FROM (SELECT CAST(timezone('UTC', observed_at) AS DATE) AS sale_date, count(DISTINCT {key}) AS products,
+        count(DISTINCT CASE WHEN sale_price IS NOT NULL THEN {key} END) AS on_sale
       FROM {source} GROUP BY 1)
 ORDER BY sale_date"""
 
