@@ -11,9 +11,10 @@ instead of landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfprice.functions.order import ord_asc
 from shelfprice.functions.sequence import with_previous
 
 HISTORY_COLS = ["product_id", "run_id", "observed_at", "page_id", "position", "price", "sale_price"]
@@ -23,19 +24,32 @@ def _differs(a: str, b: str) -> F.Column:
     return ~F.col(a).eqNullSafe(F.col(b))
 
 
-def capture(stored: DataFrame, resolved: DataFrame) -> DataFrame:
+def capture(stored: DataFrame, resolved: DataFrame, segmented: bool = True) -> DataFrame:
     """Observations to store, with reason 'new', 'backfill' or 'changed'.
 
     ``stored`` holds history rows; ``resolved`` holds observations with
     ``product_id`` and ``is_new``.  Stored rows only serve as previous rows;
     only products that appear among the observations are read from them.
+    ``segmented=False`` uses one window per product, for a single run
+    against a latest-price snapshot, where a product holds at most one
+    stored row plus its tiles of that run.
     """
     observed = resolved.select(*HISTORY_COLS, "is_new")
     relevant = stored.select(*HISTORY_COLS).join(observed.select("product_id").distinct(), "product_id", "left_semi")
     both = relevant.withColumn("is_new", F.lit(None).cast("boolean")).withColumn("_obs", F.lit(False)).unionByName(
         observed.withColumn("_obs", F.lit(True))
     )
-    scanned = with_previous(both, "product_id", ["price", "sale_price"])
+    if segmented:
+        scanned = with_previous(both, "product_id", ["price", "sale_price"])
+    else:
+        w = Window.partitionBy("product_id").orderBy(*ord_asc())
+        scanned = both.withColumns(
+            {
+                "_has_prev": F.row_number().over(w) > 1,
+                "_prev_price": F.lag("price").over(w),
+                "_prev_sale_price": F.lag("sale_price").over(w),
+            }
+        )
     reason = (
         F.when(~F.col("_has_prev") & F.col("is_new"), F.lit("new"))
         .when(~F.col("_has_prev"), F.lit("backfill"))

@@ -190,8 +190,7 @@ def ingest_run(spark, folder, run_id: int = CAPTURE_RUN):
     store = imported_store(spark, folder)
     obs = card_observations(spark, folder).filter(F.col("run_id") == F.lit(run_id))
     markers = card_run_markers(spark, folder).filter(F.col("run_id") == F.lit(run_id))
-    written = store.ingest(obs, card_rejects(spark, folder), markers, use_snapshot=True)
-    return written
+    return store.ingest_one(run_id, obs, card_rejects(spark, folder).filter(F.col("run_id") == F.lit(run_id)), markers)
 
 
 def ingest_card_runs(spark, folder):
@@ -215,13 +214,26 @@ def latest_snapshot_upsert(spark, folder):
 
 
 def ingest_run_sequence(spark, folder):
-    """Ingests committed card runs one at a time in run order, each against the store the previous left."""
+    """Ingests committed card runs one at a time in run order, each against the store the previous left.
+
+    Clean observations and rejects of all landed card runs are staged once,
+    partitioned by run, so each step reads only its own run's partition.
+    A restart resumes at the first run without a marker: earlier runs are
+    refused as not newer than the store.
+    """
     store = imported_store(spark, folder)
-    obs = card_observations(spark, folder)
-    rejects = card_rejects(spark, folder)
-    markers = card_run_markers(spark, folder)
-    for (run_id,) in markers.filter(F.col("run_id") > F.lit(store.latest_run())).select("run_id").orderBy("run_id").collect():
-        store.ingest(obs, rejects, markers.filter(F.col("run_id") == F.lit(run_id)), use_snapshot=True)
+    staged_obs = store.path("staged_observations")
+    staged_rej = store.path("staged_rejects")
+    card_observations(spark, folder).write.mode("overwrite").partitionBy("run_id").parquet(staged_obs)
+    card_rejects(spark, folder).write.mode("overwrite").partitionBy("run_id").parquet(staged_rej)
+    obs_schema, rej_schema = spark.read.parquet(staged_obs).schema, spark.read.parquet(staged_rej).schema
+    markers = card_run_markers(spark, folder).filter(F.col("run_id") > F.lit(store.latest_run()))
+    for row in markers.orderBy("run_id").collect():
+        run_id = row["run_id"]
+        obs = spark.read.schema(obs_schema).parquet(staged_obs).filter(F.col("run_id") == F.lit(run_id))
+        rej = spark.read.schema(rej_schema).parquet(staged_rej).filter(F.col("run_id") == F.lit(run_id))
+        marker = spark.createDataFrame([row], markers.schema)
+        store.ingest_one(run_id, obs, rej, marker)
     return store.history().filter(F.col("reason") != "imported").select(*CH.HISTORY_COLS, "reason")
 
 
@@ -253,3 +265,11 @@ def daily_sale_trend(spark, folder):
 
 def price_chart_series(spark, folder):
     return timeline.price_points(full_store(spark, folder)[0].history(), CHART_AS_OF)
+
+
+def best_time_to_buy(spark, folder):
+    """Buying advice per product over the full store, as of the end of the span."""
+    from shelfprice.operators.advice import best_time_to_buy as advise
+
+    store = full_store(spark, folder)[0]
+    return advise(store.catalog(), store.history(), CHART_AS_OF)

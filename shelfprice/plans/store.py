@@ -32,6 +32,7 @@ from shelfprice.operators import changes as CH
 from shelfprice.operators.reports import latest_prices
 
 HISTORY_COLS = CH.HISTORY_COLS
+CATALOG_SCHEMA = S.LEGACY_CATALOG
 CHANGE_COLS = HISTORY_COLS + ["reason"]
 
 
@@ -62,23 +63,38 @@ class Store:
 
     # -- committed views -------------------------------------------------
     def runs(self) -> DataFrame:
-        return self.read("runs")
+        return self.read("runs", S.RUNS)
 
     def latest_run(self) -> int | None:
+        """The newest committed run: the highest marker partition whose write completed.
+
+        Read from the marker folder names, so it needs no Spark job.  A
+        folder still holding ``_temporary`` or no data file is a write in
+        progress and does not count.
+        """
         if not self.exists("runs"):
             return None
-        return self.runs().agg(F.max("run_id")).first()[0]
+        done = []
+        root = self.path("runs")
+        for entry in os.listdir(root):
+            if not entry.startswith("run_id="):
+                continue
+            names = os.listdir(os.path.join(root, entry))
+            if "_temporary" not in names and any(n.startswith("part-") for n in names):
+                done.append(int(entry[len("run_id="):]))
+        return max(done) if done else None
 
     def _committed(self, table: str) -> DataFrame:
         return self.read(table).join(self.runs().select("run_id"), "run_id", "left_semi")
 
     def history(self) -> DataFrame:
         """Stored price rows of committed runs, with the reason each was kept."""
-        return self._committed("history").select(*CHANGE_COLS)
+        rows = self.read("history", S.CHANGES)
+        return rows.join(self.runs().select("run_id"), "run_id", "left_semi").select(*CHANGE_COLS)
 
     def catalog(self) -> DataFrame:
         """Products of committed runs (imported products carry their first run)."""
-        cat = self.read("catalog")
+        cat = self.read("catalog", CATALOG_SCHEMA)
         return cat.join(self.runs().select(F.col("run_id").alias("first_run_id")), "first_run_id", "left_semi").select(
             *C.CATALOG_COLS
         )
@@ -105,6 +121,40 @@ class Store:
         )
         self._write(markers, "runs", "run_id")
 
+    def partition_path(self, table: str, column: str, value: int) -> str:
+        return os.path.join(self.path(table), f"{column}={value}")
+
+    def _write_partition(self, df: DataFrame, table: str, column: str, value: int) -> None:
+        """Overwrites one partition folder; re-running the same run rewrites only it."""
+        df.drop(column).write.mode("overwrite").parquet(self.partition_path(table, column, value))
+
+    def ingest_one(self, run_id: int, observations: DataFrame, rejects: DataFrame | None, marker: DataFrame) -> DataFrame:
+        """Ingests one run against the latest-price snapshot; returns the rows written.
+
+        Each table gets the run's own partition folder, so the write never
+        overwrites a path its plan reads.  A run not newer than the store's
+        latest run writes nothing.
+        """
+        latest = self.latest_run()
+        if latest is not None and run_id <= latest:
+            return self.spark.createDataFrame([], S.CHANGES)
+        catalog = self.catalog()
+        resolved = C.resolve_products(observations, catalog.select("product_id", "name"))
+        previous = self.snapshot()
+        changes = CH.capture(previous, resolved, segmented=False)
+        self._write_partition(changes.select(*CHANGE_COLS), "history", "run_id", run_id)
+        fresh = C.new_products(observations, catalog.select("name"))
+        self._write_partition(fresh.select(*C.CATALOG_COLS), "catalog", "first_run_id", run_id)
+        self._write_partition(observations, "observations", "run_id", run_id)
+        if rejects is not None:
+            self._write_partition(rejects, "rejects", "run_id", run_id)
+        written = self.spark.read.parquet(self.partition_path("history", "run_id", run_id)).withColumn(
+            "run_id", F.lit(run_id).cast("bigint")
+        )
+        self._write_snapshot(previous.unionByName(written.select(*HISTORY_COLS)), run_id)
+        self._write_partition(marker.select("run_id", "observed_at", "username", "execution_context"), "runs", "run_id", run_id)
+        return written.select(*CHANGE_COLS)
+
     def _write_snapshot(self, rows: DataFrame, run: int) -> None:
         path = os.path.join(self.path("snapshot"), f"as_of_run={run}")
         latest_prices(rows).write.mode("overwrite").parquet(path)
