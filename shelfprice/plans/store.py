@@ -50,6 +50,10 @@ class Store:
         return os.path.isdir(self.path(table))
 
     def _write(self, df: DataFrame, table: str, partition: str | None, mode: str = "overwrite") -> None:
+        if partition:
+            # Rebalance on the partition column: AQE packs each run into few
+            # files and still splits a run too large for one task.
+            df = df.hint("rebalance", partition)
         w = df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         if partition:
             w = w.partitionBy(partition)
