@@ -234,3 +234,35 @@ def daily_sale_share(history: DataFrame, key: str = "product_id", ts: str = "obs
     return daily.select(
         "sale_date", "products", "on_sale", M.percent_of_2dp(F.col("on_sale"), F.col("products")).alias("sale_pct")
     ).orderBy("sale_date")
+
+
+def category_sale_share(catalog: DataFrame, history: DataFrame) -> DataFrame:
+    """Per UTC date and catalog category: products with rows, those on sale, and their share."""
+    rows = history.select("product_id", "observed_at", "sale_price").join(
+        catalog.select("product_id", "category"), "product_id"
+    )
+    per_product = rows.groupBy(F.to_date("observed_at").alias("sale_date"), "category", "product_id").agg(
+        F.max(F.col("sale_price").isNotNull().cast("int")).alias("_on")
+    )
+    daily = per_product.groupBy("sale_date", "category").agg(
+        F.count(F.lit(1)).alias("products"), F.sum("_on").cast("bigint").alias("on_sale")
+    )
+    return daily.select(
+        "sale_date", "category", "products", "on_sale",
+        M.percent_of_2dp(F.col("on_sale"), F.col("products")).alias("sale_pct"),
+    )
+
+
+def price_range(catalog: DataFrame, history: DataFrame) -> DataFrame:
+    """Per product: stored changes, lowest and highest effective price, and the latest one against them."""
+    eff = M.effective_price(F.col("price"), F.col("sale_price"))
+    stats = history.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("changes"), F.min(eff).alias("lowest_price"), F.max(eff).alias("highest_price")
+    )
+    latest = latest_prices(history).select("product_id", eff.alias("current_price"))
+    return (
+        catalog.select("product_id", "name")
+        .join(stats, "product_id")
+        .join(latest, "product_id")
+        .withColumn("at_lowest", F.col("current_price") == F.col("lowest_price"))
+    )

@@ -273,3 +273,15 @@ def best_time_to_buy(spark, folder):
 
     store = full_store(spark, folder)[0]
     return advise(store.catalog(), store.history(), CHART_AS_OF)
+
+
+def category_sale_share(spark, folder):
+    """Per day and category share of products on sale over the full store."""
+    store = full_store(spark, folder)[0]
+    return reports.category_sale_share(store.catalog(), store.history())
+
+
+def price_range(spark, folder):
+    """Per product lowest, highest and current effective price over the full store."""
+    store = full_store(spark, folder)[0]
+    return reports.price_range(store.catalog(), store.history())
