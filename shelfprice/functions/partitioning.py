@@ -1,0 +1,19 @@
+"""Parallelism of scans."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartitions a batch frame whose scan yields fewer partitions than there are cores.
+
+    A table stored as a few large row groups is read by a few tasks; the
+    CPU-heavy parsing that follows would then run on a few cores.  With many
+    files or row groups the frame is returned unchanged, so no shuffle is
+    added where the scan is already parallel.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

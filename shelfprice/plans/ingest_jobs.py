@@ -154,14 +154,30 @@ def page_run_markers(spark, folder) -> DataFrame:
 
 
 def ingest_cards_into(store: Store, spark, folder, **kw) -> DataFrame:
-    return store.ingest(
-        card_observations(spark, folder), card_rejects(spark, folder), card_run_markers(spark, folder), **kw
-    )
+    """Ingests all committed card runs; the deduplicated card rows are computed once for
+    observations and rejects (persisted, so a lost executor recomputes them from lineage)."""
+    distinct = cards.distinct_cards(_t(spark, folder, "card_texts"), _runs(spark, folder)).persist()
+    try:
+        return store.ingest(
+            cards.observations_from(distinct), cards.rejects_from(distinct), card_run_markers(spark, folder), **kw
+        )
+    finally:
+        distinct.unpersist()
 
 
 def ingest_pages_into(store: Store, spark, folder) -> DataFrame:
-    counts = html_cards.card_counts(cards.committed(_t(spark, folder, "listing_pages"), _runs(spark, folder)))
-    return store.ingest(page_observations(spark, folder), page_rejects(spark, folder), page_run_markers(spark, folder), counts)
+    """Ingests all committed page-snapshot runs; each page's HTML is parsed once for
+    observations, rejects and card counts."""
+    pages = cards.committed(_t(spark, folder, "listing_pages"), _runs(spark, folder))
+    extracted = html_cards.extracted_cards(pages).persist()
+    try:
+        page_cards = html_cards.extract_cards(pages, extracted)
+        counts = html_cards.card_counts(pages, extracted)
+        return store.ingest(
+            cards.observations_from(page_cards), cards.rejects_from(page_cards), page_run_markers(spark, folder), counts
+        )
+    finally:
+        extracted.unpersist()
 
 
 _FULL_STORES: dict[tuple[int, str], tuple[Store, DataFrame, DataFrame]] = {}

@@ -187,7 +187,12 @@ class Store:
         if not run_ids:
             return self.spark.createDataFrame([], S.CHANGES)
         keep = F.col("run_id").isin(run_ids)
-        obs = observations.filter(keep)
+        # Raw observations are written first (invisible until the run markers
+        # exist) and every later step reads them back instead of recomputing.
+        self._write(observations.filter(keep), "observations", "run_id")
+        obs = self.read("observations", S.OBSERVATIONS).filter(keep)
+        if rejects is not None:
+            self._write(rejects.filter(keep), "rejects", "run_id")
         catalog = self.catalog()
         resolved = C.resolve_products(obs, catalog.select("product_id", "name"))
         stored = self.snapshot() if use_snapshot else self.history().select(*HISTORY_COLS)
@@ -199,9 +204,6 @@ class Store:
         fresh_products = fresh_products.checkpoint(eager=True)
         self._write(changes.select(*CHANGE_COLS), "history", "run_id")
         self._write(fresh_products.select(*C.CATALOG_COLS), "catalog", "first_run_id")
-        self._write(obs, "observations", "run_id")
-        if rejects is not None:
-            self._write(rejects.filter(keep), "rejects", "run_id")
         if card_counts is not None:
             self._write(card_counts.filter(keep), "card_counts", "run_id")
         last = run_ids[-1]

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfprice.functions import money as M
+from shelfprice.functions.partitioning import spread
 
 # Unicode-aware whitespace: a no-break space separates tokens too.
 TOKEN = r"(?U)\S+"
@@ -47,7 +48,7 @@ def with_prices(cards: DataFrame) -> DataFrame:
 
 def parse_card_prices(card_texts: DataFrame) -> DataFrame:
     """Every card row with decimal prices and a parse error flag; copies kept."""
-    return with_prices(card_texts).select(
+    return with_prices(spread(card_texts)).select(
         "run_id", "observed_at", "page_id", "position", "name", "price", "sale_price", "parse_error", "landed_at"
     )
 
@@ -70,7 +71,7 @@ def distinct_cards(card_texts: DataFrame, runs: DataFrame) -> DataFrame:
     Re-deliveries and a replayed run differ only in landed_at; the earliest
     landing is kept.
     """
-    rows = committed(card_texts, runs)
+    rows = committed(spread(card_texts), runs)
     return rows.groupBy(*CARD_KEY).agg(F.min("landed_at").alias("landed_at"))
 
 

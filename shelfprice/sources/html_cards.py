@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from shelfprice.functions.partitioning import spread
+
 # Class tokens that identify a card and its parts.
 CARD_CLASS = "card__information"
 FIELD_CLASSES = (
@@ -210,22 +212,29 @@ def cards_of_rows(pages: DataFrame) -> DataFrame:
             StructField("offer_text", StringType(), True),
         ]
     )
-    return pages.select(*PAGE_KEY, "html").mapInArrow(_extract_batches, schema)
+    return spread(pages.select(*PAGE_KEY, "html")).mapInArrow(_extract_batches, schema)
+
+
+def extracted_cards(listing_pages: DataFrame) -> DataFrame:
+    """Cards of the distinct page rows, keyed by page identity (``PAGE_KEY``) and position."""
+    return cards_of_rows(page_rows(listing_pages)).dropDuplicates(PAGE_KEY + ["position"])
 
 
-def extract_cards(listing_pages: DataFrame) -> DataFrame:
+def extract_cards(listing_pages: DataFrame, extracted: DataFrame | None = None) -> DataFrame:
     """Cards of the distinct page rows, one row per card in document order."""
-    cards = cards_of_rows(page_rows(listing_pages)).dropDuplicates(PAGE_KEY + ["position"])
+    cards = extracted if extracted is not None else extracted_cards(listing_pages)
     return cards.select("run_id", "observed_at", "page_id", "url", "position", "name", "link", "price_text", "offer_text")
 
 
-def card_counts(listing_pages: DataFrame) -> DataFrame:
-    """Cards found per (run_id, page_id) over its distinct rows; 0 for empty or broken pages."""
-    rows = page_rows(listing_pages)
-    distinct_rows = rows.select(*PAGE_KEY).distinct()
-    found = cards_of_rows(rows).dropDuplicates(PAGE_KEY + ["position"]).groupBy(*PAGE_KEY).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
+def card_counts(listing_pages: DataFrame, extracted: DataFrame | None = None) -> DataFrame:
+    """Cards found per (run_id, page_id) over its distinct rows; 0 for empty or broken pages.
+
+    ``extracted`` may pass cards already taken from the same pages, so the
+    HTML is parsed once for cards and counts.
+    """
+    cards = extracted if extracted is not None else extracted_cards(listing_pages)
+    distinct_rows = page_rows(listing_pages).select(*PAGE_KEY).distinct()
+    found = cards.groupBy(*PAGE_KEY).agg(F.count(F.lit(1)).alias("_n"))
     per_row = (
         distinct_rows.alias("r")
         .join(found.alias("f"), [F.col(f"r.{c}").eqNullSafe(F.col(f"f.{c}")) for c in PAGE_KEY], "left")
