@@ -111,6 +111,8 @@ def test_extract_cards_and_counts(spark):
 
 def test_api_bodies(spark):
     t = dt.datetime(2024, 1, 1)
+    # Made-up API responses for the test: a mixed product list, an empty one,
+    # a truncated body, an error status and a missing body.
     rows = [
         (1, t, 5, [1, 2], 200, '{"products":[{"id":1,"quantity":3,"title":"A","offer":{"pct":10},"price":9.5},'
                                '{"id":2,"quantity":0,"title":"B","offer":null,"price":"$2.00"},'
