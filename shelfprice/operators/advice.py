@@ -10,10 +10,13 @@ the next sale is expected soon, otherwise buy when needed.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.functions import money as M
+from shelfprice.functions.dates import utc_date
 from shelfprice.functions.order import last_in_ord
 from shelfprice.functions.sequence import with_previous
 
@@ -39,7 +42,7 @@ def best_time_to_buy(catalog: DataFrame, history: DataFrame, as_of, wait_days: i
         F.count(F.lit(1)).alias("sale_starts"),
         F.avg("_gap_days").alias("avg_days_between_sales"),
         F.max("observed_at").alias("last_sale_start"),
-        F.mode(F.date_format("observed_at", "EEEE")).alias("usual_sale_weekday"),
+        F.mode(F.date_format(utc_date("observed_at"), "EEEE")).alias("usual_sale_weekday"),
     )
     depth = history.filter(F.col("sale_price").isNotNull()).groupBy("product_id").agg(
         F.avg(M.discount(F.col("price"), F.col("sale_price"))).alias("typical_discount")
@@ -47,7 +50,7 @@ def best_time_to_buy(catalog: DataFrame, history: DataFrame, as_of, wait_days: i
     latest = last_in_ord(history, "product_id", ["price", "sale_price"]).withColumn(
         "current_discount", M.discount(F.col("price"), F.col("sale_price"))
     )
-    as_of_ts = F.to_timestamp(F.lit(str(as_of)))
+    as_of_date = F.lit(dt.date.fromisoformat(str(as_of)))
     next_sale = F.when(
         F.col("avg_days_between_sales").isNotNull(),
         F.timestamp_add("SECOND", (F.col("avg_days_between_sales") * 86400).cast("bigint"), F.col("last_sale_start")),
@@ -57,11 +60,11 @@ def best_time_to_buy(catalog: DataFrame, history: DataFrame, as_of, wait_days: i
         .join(latest, "product_id")
         .join(cadence, "product_id", "left")
         .join(depth, "product_id", "left")
-        .withColumn("expected_next_sale", F.to_date(next_sale))
+        .withColumn("expected_next_sale", utc_date(next_sale))
     )
     on_sale = F.col("sale_price").isNotNull()
     soon = F.col("expected_next_sale").isNotNull() & (
-        F.datediff(F.col("expected_next_sale"), F.to_date(as_of_ts)) <= wait_days
+        F.datediff(F.col("expected_next_sale"), as_of_date) <= wait_days
     )
     advice = (
         F.when(on_sale & (F.col("current_discount") >= F.coalesce(F.col("typical_discount"), F.lit(0.0))), "buy now")

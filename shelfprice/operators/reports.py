@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfprice.functions import money as M
+from shelfprice.functions.dates import utc_date
 from shelfprice.functions.order import ORD, last_in_ord, ord_asc
 
 HISTORY_COLS = ["product_id", "run_id", "observed_at", "page_id", "position", "price", "sale_price"]
@@ -225,7 +226,7 @@ def daily_sale_share(history: DataFrame, key: str = "product_id", ts: str = "obs
     Grouping by (date, product) first keeps one row per product and day, so
     the two distinct counts need no expansion of the input.
     """
-    per_product = history.groupBy(F.to_date(ts).alias("sale_date"), F.col(key).alias("_k")).agg(
+    per_product = history.groupBy(utc_date(ts).alias("sale_date"), F.col(key).alias("_k")).agg(
         F.max(F.col("sale_price").isNotNull().cast("int")).alias("_on")
     )
     daily = per_product.groupBy("sale_date").agg(
@@ -241,7 +242,7 @@ def category_sale_share(catalog: DataFrame, history: DataFrame) -> DataFrame:
     rows = history.select("product_id", "observed_at", "sale_price").join(
         catalog.select("product_id", "category"), "product_id"
     )
-    per_product = rows.groupBy(F.to_date("observed_at").alias("sale_date"), "category", "product_id").agg(
+    per_product = rows.groupBy(utc_date("observed_at").alias("sale_date"), "category", "product_id").agg(
         F.max(F.col("sale_price").isNotNull().cast("int")).alias("_on")
     )
     daily = per_product.groupBy("sale_date", "category").agg(

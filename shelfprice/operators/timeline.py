@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.functions import money as M
+from shelfprice.functions.dates import utc_date
 from shelfprice.functions.sequence import with_neighbors
 
 HISTORY_COLS = ["product_id", "run_id", "observed_at", "page_id", "position", "price", "sale_price"]
@@ -18,7 +19,7 @@ def _as_date(as_of: str | dt.date):
 
 
 def _until(history: DataFrame, as_of) -> DataFrame:
-    return history.select(*HISTORY_COLS).filter(F.to_date("observed_at") <= _as_date(as_of))
+    return history.select(*HISTORY_COLS).filter(utc_date("observed_at") <= _as_date(as_of))
 
 
 def price_timeline(history: DataFrame, as_of) -> DataFrame:
@@ -31,8 +32,8 @@ def price_timeline(history: DataFrame, as_of) -> DataFrame:
     return rows.select(
         "product_id",
         F.col("_seq").alias("step"),
-        F.to_date("observed_at").alias("valid_from"),
-        F.coalesce(F.to_date("_next_observed_at"), _as_date(as_of)).alias("valid_to"),
+        utc_date("observed_at").alias("valid_from"),
+        F.coalesce(utc_date("_next_observed_at"), _as_date(as_of)).alias("valid_to"),
         M.effective_price(F.col("price"), F.col("sale_price")).alias("effective_price"),
     )
 
@@ -54,7 +55,7 @@ def price_points(history: DataFrame, as_of) -> DataFrame:
     rows = with_neighbors(_until(history, as_of), "product_id", next_cols=["observed_at"], rank=True)
     eff = M.effective_price(F.col("price"), F.col("sale_price"))
     points = rows.select(
-        "product_id", F.col("_seq").alias("point"), F.to_date("observed_at").alias("point_date"),
+        "product_id", F.col("_seq").alias("point"), utc_date("observed_at").alias("point_date"),
         eff.alias("effective_price"), "_has_next",
     )
     closing = points.filter(~F.col("_has_next")).select(

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfprice.functions import money as M
+from shelfprice.functions.dates import utc_date
 from shelfprice.functions.partitioning import spread
 
 # Unicode-aware whitespace: a no-break space separates tokens too.
@@ -145,7 +146,7 @@ def approx_products_per_run(card_texts: DataFrame, runs: DataFrame, rsd: float =
 
 def approx_daily_sale_share(observations: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct names per UTC day, those on sale, and their percentage."""
-    daily = observations.groupBy(F.to_date("observed_at").alias("sale_date")).agg(
+    daily = observations.groupBy(utc_date("observed_at").alias("sale_date")).agg(
         F.approx_count_distinct("name", rsd).cast("double").alias("products"),
         F.approx_count_distinct(F.when(F.col("sale_price").isNotNull(), F.col("name")), rsd)
         .cast("double")
