@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the card, catalog and change-capture jobs.
+"""Plain SQL (DuckDB dialect) stating the results of the card, catalog and change-capture jobs.
 
 Views are named after the stored tables.  Page-snapshot jobs have no entry
 here: their cards come from HTML parsing, which plain SQL cannot express.

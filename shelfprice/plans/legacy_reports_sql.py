@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports over the imported store.
+"""Plain SQL (DuckDB dialect) stating the results of the reports over the imported store.
 
 Each constant states in plain SQL what the matching job in
 ``legacy_reports`` returns, over views named after the stored tables.  Money

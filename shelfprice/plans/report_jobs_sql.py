@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the API and message-line jobs."""
+"""Plain SQL (DuckDB dialect) stating the results of the API and message-line jobs."""
 
 from shelfprice.plans.legacy_reports_sql import (
     PRICE_CHANGES_LAST_TWO_RUNS_SQL,

@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL over the smallest table folder."""
+"""Jobs against the SQL statements of their results over the smallest table folder."""
 
 import pytest
 
