@@ -178,12 +178,16 @@ def price_changes(catalog: DataFrame, history: DataFrame, runs: DataFrame, scope
         )
         return _pair_report(catalog, cur.join(prev, "product_id"))
     if scope == "latest_run":
-        from shelfprice.functions.sequence import with_previous
+        from shelfprice.functions.sequence import with_neighbors
 
         latest_run = last_runs(runs, 1).select("run_id")
-        with_prev = with_previous(hist.select(*HISTORY_COLS), "product_id", ["price", "sale_price"])
+        # The sequence number settles exact copies: the later copy is last,
+        # and its previous row is the other copy.
+        with_prev = with_neighbors(hist.select(*HISTORY_COLS), "product_id", prev_cols=["price", "sale_price"], rank=True)
         in_latest = with_prev.join(F.broadcast(latest_run), "run_id", "left_semi")
-        last = last_in_ord(in_latest, "product_id", HISTORY_COLS + ["_has_prev", "_prev_price", "_prev_sale_price"])
+        last = last_in_ord(
+            in_latest, "product_id", HISTORY_COLS + ["_seq", "_has_prev", "_prev_price", "_prev_sale_price"]
+        )
         pairs = last.filter(F.col("_has_prev")).select(
             "product_id", "price", "sale_price",
             F.col("_prev_price").alias("prev_price"), F.col("_prev_sale_price").alias("prev_sale_price"),

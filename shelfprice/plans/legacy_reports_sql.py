@@ -112,7 +112,7 @@ PRICE_CHANGES_LATEST_RUN_SQL = f"""WITH hist AS (
   WINDOW w AS (PARTITION BY product_id ORDER BY {ORD_ASC})),
 latest_run AS (SELECT max(run_id) AS run_id FROM {LEGACY_RUNS}),
 cur AS (SELECT * FROM (
-  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY {ORD_DESC}) AS rn FROM hist
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY seq DESC) AS rn FROM hist
   WHERE run_id = (SELECT run_id FROM latest_run)) WHERE rn = 1 AND seq > 1)
 {_PAIR_SELECT}
 FROM {CATALOG_VALID} c JOIN cur USING (product_id)"""

@@ -68,5 +68,6 @@ def test_odd_tables(spark, con):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     c = duck(odd)
     for job, sql in [(IJ.card_observations, IS.CARD_OBSERVATIONS_SQL), (L.top_deals, LS.TOP_DEALS_SQL),
-                     (L.watchlist_hits, LS.WATCHLIST_HITS_SQL), (IJ.compact_history, IS.COMPACT_HISTORY_SQL)]:
+                     (L.watchlist_hits, LS.WATCHLIST_HITS_SQL), (IJ.compact_history, IS.COMPACT_HISTORY_SQL),
+                     (L.price_changes_latest_run, LS.PRICE_CHANGES_LATEST_RUN_SQL), (L.flag_gouging, LS.FLAG_GOUGING_SQL)]:
         assert compare(job(spark, odd), c, sql) is None, job.__name__
