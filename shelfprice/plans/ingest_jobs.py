@@ -232,24 +232,27 @@ def latest_snapshot_upsert(spark, folder):
 def ingest_run_sequence(spark, folder):
     """Ingests committed card runs one at a time in run order, each against the store the previous left.
 
-    Clean observations and rejects of all landed card runs are staged once,
-    partitioned by run, so each step reads only its own run's partition.
-    A restart resumes at the first run without a marker: earlier runs are
-    refused as not newer than the store.
+    Clean observations and rejects of all landed card runs are written once
+    into the store's own tables, partitioned by run; they stay invisible
+    until each run's marker is written, and each step reads only its own
+    run's partition.  A restart resumes at the first run without a marker:
+    earlier runs are refused as not newer than the store.
     """
     store = imported_store(spark, folder)
-    staged_obs = store.path("staged_observations")
-    staged_rej = store.path("staged_rejects")
-    card_observations(spark, folder).write.mode("overwrite").partitionBy("run_id").parquet(staged_obs)
-    card_rejects(spark, folder).write.mode("overwrite").partitionBy("run_id").parquet(staged_rej)
-    obs_schema, rej_schema = spark.read.parquet(staged_obs).schema, spark.read.parquet(staged_rej).schema
+    distinct = cards.distinct_cards(_t(spark, folder, "card_texts"), _runs(spark, folder)).persist()
+    try:
+        cards.observations_from(distinct).write.mode("overwrite").partitionBy("run_id").parquet(store.path("observations"))
+        cards.rejects_from(distinct).write.mode("overwrite").partitionBy("run_id").parquet(store.path("rejects"))
+    finally:
+        distinct.unpersist()
+    obs_table = spark.read.parquet(store.path("observations"))
+    rej_table = spark.read.parquet(store.path("rejects"))
     markers = card_run_markers(spark, folder).filter(F.col("run_id") > F.lit(store.latest_run()))
     for row in markers.orderBy("run_id").collect():
         run_id = row["run_id"]
-        obs = spark.read.schema(obs_schema).parquet(staged_obs).filter(F.col("run_id") == F.lit(run_id))
-        rej = spark.read.schema(rej_schema).parquet(staged_rej).filter(F.col("run_id") == F.lit(run_id))
-        marker = spark.createDataFrame([row], markers.schema)
-        store.ingest_one(run_id, obs, rej, marker)
+        obs = obs_table.filter(F.col("run_id") == F.lit(run_id))
+        rej = rej_table.filter(F.col("run_id") == F.lit(run_id))
+        store.ingest_one(run_id, obs, rej, spark.createDataFrame([row], markers.schema), staged=True)
     return store.history().filter(F.col("reason") != "imported").select(*CH.HISTORY_COLS, "reason")
 
 

@@ -132,12 +132,16 @@ class Store:
         """Overwrites one partition folder; re-running the same run rewrites only it."""
         df.drop(column).write.mode("overwrite").parquet(self.partition_path(table, column, value))
 
-    def ingest_one(self, run_id: int, observations: DataFrame, rejects: DataFrame | None, marker: DataFrame) -> DataFrame:
+    def ingest_one(
+        self, run_id: int, observations: DataFrame, rejects: DataFrame | None, marker: DataFrame, staged: bool = False
+    ) -> DataFrame:
         """Ingests one run against the latest-price snapshot; returns the rows written.
 
         Each table gets the run's own partition folder, so the write never
         overwrites a path its plan reads.  A run not newer than the store's
-        latest run writes nothing.
+        latest run writes nothing.  ``staged`` says the run's observations and
+        rejects already sit in the store's own tables (written ahead, invisible
+        until the run marker exists).
         """
         latest = self.latest_run()
         if latest is not None and run_id <= latest:
@@ -149,9 +153,10 @@ class Store:
         self._write_partition(changes.select(*CHANGE_COLS), "history", "run_id", run_id)
         fresh = C.new_products(observations, catalog.select("name"))
         self._write_partition(fresh.select(*C.CATALOG_COLS), "catalog", "first_run_id", run_id)
-        self._write_partition(observations, "observations", "run_id", run_id)
-        if rejects is not None:
-            self._write_partition(rejects, "rejects", "run_id", run_id)
+        if not staged:
+            self._write_partition(observations, "observations", "run_id", run_id)
+            if rejects is not None:
+                self._write_partition(rejects, "rejects", "run_id", run_id)
         written = self.spark.read.parquet(self.partition_path("history", "run_id", run_id)).withColumn(
             "run_id", F.lit(run_id).cast("bigint")
         )
