@@ -17,6 +17,11 @@ by time instead:
 Every window partition is bounded by time, not by the data volume, and the
 rows themselves are shuffled once, by (key, second), for both the summary
 join and the final window.
+
+Only hot keys need this.  ``with_neighbors`` first counts rows per key (a
+partial aggregation); keys above ``hot_rows`` rows take the segmented scan,
+all others one plain window per key, whose partitions are then bounded by
+``hot_rows``.
 """
 
 from __future__ import annotations
@@ -33,20 +38,59 @@ def _on(left: DataFrame, right: DataFrame, cols: list[str]):
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
+HOT_ROWS = 200_000
+
+
 def with_neighbors(
     df: DataFrame,
     key: str | list[str],
     prev_cols: list[str] = (),
     next_cols: list[str] = (),
     rank: bool = False,
+    hot_rows: int | None = HOT_ROWS,
 ) -> DataFrame:
     """Adds neighbour columns within ``key`` in ORD.
 
     ``_has_prev`` and ``_prev_<c>`` for ``prev_cols``; ``_has_next`` and
     ``_next_<c>`` for ``next_cols``; ``_seq`` (1-based position in ORD) when
-    ``rank``.  ``df`` must hold the ORD columns.
+    ``rank``.  ``df`` must hold the ORD columns.  Keys with more than
+    ``hot_rows`` rows are scanned in time segments, the rest with one
+    window per key; ``hot_rows=None`` segments every key.
     """
     keys = [key] if isinstance(key, str) else list(key)
+    if hot_rows is None:
+        return _segmented(df, keys, prev_cols, next_cols, rank)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = counts.filter(F.col("_rows") > F.lit(hot_rows)).select(*keys)
+    hot_part = df.join(hot, keys, "left_semi")
+    cold_part = df.join(hot, keys, "left_anti")
+    return _windowed(cold_part, keys, prev_cols, next_cols, rank).unionByName(
+        _segmented(hot_part, keys, prev_cols, next_cols, rank)
+    )
+
+
+def _windowed(df: DataFrame, keys: list[str], prev_cols, next_cols, rank: bool) -> DataFrame:
+    """Neighbour columns from one window per key (keys of bounded size)."""
+    w = Window.partitionBy(*keys).orderBy(*ord_asc())
+    carry = list(dict.fromkeys([*prev_cols, *next_cols]))
+    row = F.struct(*[F.col(c) for c in ORD], *[F.col(c) for c in carry if c not in ORD])
+    out = df.withColumn("_row", row)
+    added = []
+    if prev_cols:
+        out = out.withColumn("_prev", F.lag("_row").over(w))
+        added.append(F.col("_prev").isNotNull().alias("_has_prev"))
+        added += [F.col("_prev")[c].alias(f"_prev_{c}") for c in prev_cols]
+    if next_cols:
+        out = out.withColumn("_next", F.lead("_row").over(w))
+        added.append(F.col("_next").isNotNull().alias("_has_next"))
+        added += [F.col("_next")[c].alias(f"_next_{c}") for c in next_cols]
+    if rank:
+        added.append(F.row_number().over(w).cast("int").alias("_seq"))
+    return out.select(*df.columns, *added)
+
+
+def _segmented(df: DataFrame, keys: list[str], prev_cols, next_cols, rank: bool) -> DataFrame:
+    """Neighbour columns from the time-segmented scan (any key size)."""
     carry = list(dict.fromkeys([*prev_cols, *next_cols]))
     extra = [c for c in carry if c not in ORD]
     row = F.struct(*[F.col(c) for c in ORD], *[F.col(c) for c in extra])
@@ -108,6 +152,6 @@ def with_neighbors(
     return rows.select(*out_cols, *added)
 
 
-def with_previous(df: DataFrame, key: str | list[str], cols: list[str]) -> DataFrame:
+def with_previous(df: DataFrame, key: str | list[str], cols: list[str], hot_rows: int | None = HOT_ROWS) -> DataFrame:
     """Adds ``_has_prev`` and ``_prev_<c>``: the previous row of the key in ORD."""
-    return with_neighbors(df, key, prev_cols=cols)
+    return with_neighbors(df, key, prev_cols=cols, hot_rows=hot_rows)
