@@ -97,11 +97,16 @@ class Store:
         return rows.join(self.runs().select("run_id"), "run_id", "left_semi").select(*CHANGE_COLS)
 
     def catalog(self) -> DataFrame:
-        """Products of committed runs (imported products carry their first run)."""
+        """Products first seen up to the latest committed run.
+
+        Products of a run still being written (first seen after the latest
+        marker) stay hidden; imported products keep their own first runs.
+        """
         cat = self.read("catalog", CATALOG_SCHEMA)
-        return cat.join(self.runs().select(F.col("run_id").alias("first_run_id")), "first_run_id", "left_semi").select(
-            *C.CATALOG_COLS
-        )
+        latest = self.latest_run()
+        if latest is None:
+            return cat.limit(0).select(*C.CATALOG_COLS)
+        return cat.filter(F.col("first_run_id") <= F.lit(latest)).select(*C.CATALOG_COLS)
 
     def snapshot(self) -> DataFrame:
         """Latest stored row per product as of the latest committed run."""
