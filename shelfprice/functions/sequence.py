@@ -2,26 +2,14 @@
 
 A plain ``Window.partitionBy(key).orderBy(ORD)`` sends every row of a key to
 one task, so a single hot product (a featured tile on every page) becomes one
-task holding a large share of all rows.  This segmented scan splits each key
-by time instead:
+task holding a large share of all rows.  This scan splits each key by the UTC
+day of ``observed_at``, the first field of ORD:
 
-1. rows are bucketed by the UTC day and the second of ``observed_at`` (the
-   first ORD field, so buckets are contiguous ranges of ORD);
-2. a small summary per (key, day, second) holds the bucket's first row, last
-   row and row count, and a summary per (key, day) rolls those up;
-3. windows over the day summary (one row per key and day), the second
-   summary (at most 86,400 rows per key and day) and the rows of one key and
-   second (bounded by how many tiles load in a second) carry the neighbour
-   rows across bucket edges.
+1. a window over the rows of one key and day finds neighbours inside the day;
+2. a summary with the first row, the last row and the row count of each key
+   and day, combined before its shuffle, carries neighbours across days.
 
-Every window partition is bounded by time, not by the data volume, and the
-rows themselves are shuffled once, by (key, second), for both the summary
-join and the final window.
-
-Only hot keys need this.  ``with_neighbors`` first counts rows per key (a
-partial aggregation); keys above ``hot_rows`` rows take the segmented scan,
-all others one plain window per key, whose partitions are then bounded by
-``hot_rows``.
+The rows themselves are shuffled once.  The plan is the same at every size.
 """
 
 from __future__ import annotations
@@ -34,124 +22,53 @@ from pyspark.sql import functions as F
 from shelfprice.functions.order import ORD, ord_asc
 
 
-def _on(left: DataFrame, right: DataFrame, cols: list[str]):
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
-HOT_ROWS = 200_000
-
-
 def with_neighbors(
-    df: DataFrame,
-    key: str | list[str],
-    prev_cols: list[str] = (),
-    next_cols: list[str] = (),
-    rank: bool = False,
-    hot_rows: int | None = HOT_ROWS,
+    df: DataFrame, key: str | list[str], prev_cols: list[str] = (), next_cols: list[str] = (), rank: bool = False
 ) -> DataFrame:
     """Adds neighbour columns within ``key`` in ORD.
 
     ``_has_prev`` and ``_prev_<c>`` for ``prev_cols``; ``_has_next`` and
     ``_next_<c>`` for ``next_cols``; ``_seq`` (1-based position in ORD) when
-    ``rank``.  ``df`` must hold the ORD columns.  Keys with more than
-    ``hot_rows`` rows are scanned in time segments, the rest with one
-    window per key; ``hot_rows=None`` segments every key.
+    ``rank``.  ``df`` must hold the ORD columns.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    if hot_rows is None:
-        return _segmented(df, keys, prev_cols, next_cols, rank)
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = counts.filter(F.col("_rows") > F.lit(hot_rows)).select(*keys)
-    hot_part = df.join(hot, keys, "left_semi")
-    cold_part = df.join(hot, keys, "left_anti")
-    return _windowed(cold_part, keys, prev_cols, next_cols, rank).unionByName(
-        _segmented(hot_part, keys, prev_cols, next_cols, rank)
-    )
+    carry = [c for c in dict.fromkeys([*prev_cols, *next_cols]) if c not in ORD]
+    rows = df.withColumn("_row", F.struct(*ORD, *carry)).withColumn("_day", F.date_trunc("day", "observed_at"))
 
-
-def _windowed(df: DataFrame, keys: list[str], prev_cols, next_cols, rank: bool) -> DataFrame:
-    """Neighbour columns from one window per key (keys of bounded size)."""
-    w = Window.partitionBy(*keys).orderBy(*ord_asc())
-    carry = list(dict.fromkeys([*prev_cols, *next_cols]))
-    row = F.struct(*[F.col(c) for c in ORD], *[F.col(c) for c in carry if c not in ORD])
-    out = df.withColumn("_row", row)
-    added = []
-    if prev_cols:
-        out = out.withColumn("_prev", F.lag("_row").over(w))
-        added.append(F.col("_prev").isNotNull().alias("_has_prev"))
-        added += [F.col("_prev")[c].alias(f"_prev_{c}") for c in prev_cols]
-    if next_cols:
-        out = out.withColumn("_next", F.lead("_row").over(w))
-        added.append(F.col("_next").isNotNull().alias("_has_next"))
-        added += [F.col("_next")[c].alias(f"_next_{c}") for c in next_cols]
-    if rank:
-        added.append(F.row_number().over(w).cast("int").alias("_seq"))
-    return out.select(*df.columns, *added)
-
-
-def _segmented(df: DataFrame, keys: list[str], prev_cols, next_cols, rank: bool) -> DataFrame:
-    """Neighbour columns from the time-segmented scan (any key size)."""
-    carry = list(dict.fromkeys([*prev_cols, *next_cols]))
-    extra = [c for c in carry if c not in ORD]
-    row = F.struct(*[F.col(c) for c in ORD], *[F.col(c) for c in extra])
-    base = df.withColumn("_day", F.date_trunc("day", "observed_at")).withColumn(
-        "_sec", F.date_trunc("second", "observed_at")
-    )
-
-    secs = base.groupBy(*keys, "_day", "_sec").agg(
-        F.max(row).alias("_last"), F.min(row).alias("_first"), F.count(F.lit(1)).alias("_n")
-    )
-    days = secs.groupBy(*keys, "_day").agg(
-        F.max("_last").alias("_dlast"), F.min("_first").alias("_dfirst"), F.sum("_n").alias("_dn")
+    days = rows.groupBy(*keys, "_day").agg(
+        F.max("_row").alias("_last"), F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
-    w_day = Window.partitionBy(*keys).orderBy("_day")
-    before = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy(*keys).orderBy("_day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
     days = days.select(
         *keys,
         "_day",
-        F.lag("_dlast").over(w_day).alias("_pday"),
-        F.lead("_dfirst").over(w_day).alias("_nday"),
-        F.coalesce(F.sum("_dn").over(before), F.lit(0)).alias("_bday"),
+        F.lag("_last").over(by_day).alias("_day_prev"),
+        F.lead("_first").over(by_day).alias("_day_next"),
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
     )
 
-    s = secs.alias("s")
-    d = days.alias("d")
-    joined = s.join(d, _on(s, d, keys + ["_day"])).select(
-        *[s[c] for c in keys], s["_day"], s["_sec"], s["_last"], s["_first"], s["_n"],
-        d["_pday"], d["_nday"], d["_bday"],
-    )
-    w_sec = Window.partitionBy(*keys, "_day").orderBy("_sec")
-    before_sec = Window.partitionBy(*keys, "_day").orderBy("_sec").rowsBetween(Window.unboundedPreceding, -1)
-    secs2 = joined.select(
-        *keys,
-        "_sec",
-        F.coalesce(F.lag("_last").over(w_sec), F.col("_pday")).alias("_psec"),
-        F.coalesce(F.lead("_first").over(w_sec), F.col("_nday")).alias("_nsec"),
-        (F.col("_bday") + F.coalesce(F.sum("_n").over(before_sec), F.lit(0))).alias("_bsec"),
-    )
-
-    b = base.alias("b")
-    t = secs2.alias("t")
-    rows = b.join(t, _on(b, t, keys + ["_sec"])).select(
-        b["*"], t["_psec"], t["_nsec"], t["_bsec"]
+    own = Window.partitionBy(*keys, "_day").orderBy(*ord_asc())
+    rows = rows.select(
+        *df.columns,
+        "_day",
+        F.lag("_row").over(own).alias("_prev"),
+        F.lead("_row").over(own).alias("_next"),
+        F.row_number().over(own).alias("_place"),
     )
-    w_row = Window.partitionBy(*keys, "_sec").orderBy(*ord_asc())
-    rows = rows.withColumn("_row", row)
-    out_cols = [c for c in df.columns]
+    days = days.withColumnsRenamed({c: f"_of_{c}" for c in [*keys, "_day"]})
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in [*keys, "_day"]])
+    prev, following = F.coalesce("_prev", "_day_prev"), F.coalesce("_next", "_day_next")
     added = []
     if prev_cols:
-        rows = rows.withColumn("_prev", F.coalesce(F.lag("_row").over(w_row), F.col("_psec")))
-        added.append(F.col("_prev").isNotNull().alias("_has_prev"))
-        added += [F.col("_prev")[c].alias(f"_prev_{c}") for c in prev_cols]
+        added += [prev.isNotNull().alias("_has_prev"), *[prev[c].alias(f"_prev_{c}") for c in prev_cols]]
     if next_cols:
-        rows = rows.withColumn("_next", F.coalesce(F.lead("_row").over(w_row), F.col("_nsec")))
-        added.append(F.col("_next").isNotNull().alias("_has_next"))
-        added += [F.col("_next")[c].alias(f"_next_{c}") for c in next_cols]
+        added += [following.isNotNull().alias("_has_next"), *[following[c].alias(f"_next_{c}") for c in next_cols]]
     if rank:
-        added.append((F.col("_bsec") + F.row_number().over(w_row)).cast("int").alias("_seq"))
-    return rows.select(*out_cols, *added)
+        added.append((F.col("_before") + F.col("_place")).cast("int").alias("_seq"))
+    return rows.join(days, same).select(*df.columns, *added)
 
 
-def with_previous(df: DataFrame, key: str | list[str], cols: list[str], hot_rows: int | None = HOT_ROWS) -> DataFrame:
+def with_previous(df: DataFrame, key: str | list[str], cols: list[str]) -> DataFrame:
     """Adds ``_has_prev`` and ``_prev_<c>``: the previous row of the key in ORD."""
-    return with_neighbors(df, key, prev_cols=cols, hot_rows=hot_rows)
+    return with_neighbors(df, key, prev_cols=cols)

@@ -11,7 +11,7 @@ decoded, hidden content skipped, ASCII whitespace runs collapsed, trimmed.
 
 Parsing is the one step here that needs Python: it runs per page inside
 ``mapInArrow`` with the standard library's HTML tokenizer, so pages are
-spread over all tasks and never shuffled.  Duplicate page rows are removed
+parsed where they are read and never shuffled.  Duplicate page rows are removed
 after extraction, on small card rows keyed by a hash of the HTML, so the
 raw HTML never crosses a shuffle.
 """
@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from shelfprice.functions.partitioning import spread
 
 # Class tokens that identify a card and its parts.
 CARD_CLASS = "card__information"
@@ -212,7 +211,7 @@ def cards_of_rows(pages: DataFrame) -> DataFrame:
             StructField("offer_text", StringType(), True),
         ]
     )
-    return spread(pages.select(*PAGE_KEY, "html")).mapInArrow(_extract_batches, schema)
+    return pages.select(*PAGE_KEY, "html").mapInArrow(_extract_batches, schema)
 
 
 def extracted_cards(listing_pages: DataFrame) -> DataFrame:

@@ -1,26 +1,22 @@
-"""The neighbour scan gives the same answer on its plain-window and segmented paths."""
+"""The neighbour scan, split by day, gives what one window for each key gives."""
 
 from pyspark.sql import functions as F
 
+from shelfprice.functions.order import window_by
 from shelfprice.functions.sequence import with_neighbors
 from shelfprice.plans import ingest_jobs as IJ
 
 
-def test_paths_agree_with_a_hot_key(spark, tiny_dir):
+def test_scan_matches_a_plain_window(spark, tiny_dir):
     rows = IJ.resolve_products(spark, tiny_dir).select(
         "product_id", "run_id", "observed_at", "page_id", "position", "price", "sale_price"
     )
-    # The featured product holds far more rows than the others: a threshold
-    # of 50 sends it through the segmented scan and everything else through windows.
-    top = rows.groupBy("product_id").count().orderBy(F.desc("count")).first()
-    assert top["count"] > 50
-
-    def run(hot_rows):
-        out = with_neighbors(rows, "product_id", prev_cols=["price", "sale_price"], next_cols=["observed_at"],
-                             rank=True, hot_rows=hot_rows)
-        return sorted(out.collect(), key=str)
-
-    plain = run(10**9)
-    assert run(None) == plain
-    assert run(50) == plain
-    assert run(0) == plain
+    rows = rows.unionByName(rows.limit(5).withColumn("product_id", F.lit(None).cast("string")))
+    found = with_neighbors(rows, "product_id", prev_cols=["price", "run_id"], next_cols=["observed_at"], rank=True)
+    w = window_by("product_id")
+    plain = rows.select(
+        "*",
+        F.lag("run_id").over(w).isNotNull().alias("_has_prev"), F.lag("price").over(w).alias("_prev_price"), F.lag("run_id").over(w).alias("_prev_run_id"),
+        F.lead("run_id").over(w).isNotNull().alias("_has_next"), F.lead("observed_at").over(w).alias("_next_observed_at"), F.row_number().over(w).alias("_seq"),
+    )
+    assert sorted(found.collect(), key=str) == sorted(plain.collect(), key=str)
