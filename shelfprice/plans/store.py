@@ -10,6 +10,7 @@ Layout under one root folder (a shared file system path on a cluster)::
     history_rejects/             imported log rows with unknown product ids
     snapshot/as_of_run=N/        latest row per product after run N
     card_counts/run_id=N/        cards found per page (page-snapshot runs)
+    imports/run_id=N/            the last run of the imported log
     runs/run_id=N/               run markers; a run exists once its marker does
 
 Every table is partitioned by run and written with dynamic partition
@@ -30,6 +31,7 @@ from shelfprice import schemas as S
 from shelfprice.operators import catalog as C
 from shelfprice.operators import changes as CH
 from shelfprice.operators.reports import latest_prices
+from shelfprice.sources.paths import names_in, partition_values
 
 HISTORY_COLS = CH.HISTORY_COLS
 CATALOG_SCHEMA = S.LEGACY_CATALOG
@@ -47,7 +49,7 @@ class Store:
         return os.path.join(self.root, table)
 
     def exists(self, table: str) -> bool:
-        return os.path.isdir(self.path(table))
+        return bool(names_in(self.spark, self.path(table)))
 
     def _write(self, df: DataFrame, table: str, partition: str | None, mode: str = "overwrite") -> None:
         if partition:
@@ -76,17 +78,7 @@ class Store:
         folder still holding ``_temporary`` or no data file is a write in
         progress and does not count.
         """
-        if not self.exists("runs"):
-            return None
-        done = []
-        root = self.path("runs")
-        for entry in os.listdir(root):
-            if not entry.startswith("run_id="):
-                continue
-            names = os.listdir(os.path.join(root, entry))
-            if "_temporary" not in names and any(n.startswith("part-") for n in names):
-                done.append(int(entry[len("run_id="):]))
-        return max(done) if done else None
+        return max(partition_values(self.spark, self.path("runs"), "run_id"), default=None)
 
     def _committed(self, table: str) -> DataFrame:
         return self.read(table).join(self.runs().select("run_id"), "run_id", "left_semi")
@@ -97,16 +89,18 @@ class Store:
         return rows.join(self.runs().select("run_id"), "run_id", "left_semi").select(*CHANGE_COLS)
 
     def catalog(self) -> DataFrame:
-        """Products first seen up to the latest committed run.
+        """Imported products, and those first seen in a committed run.
 
-        Products of a run still being written (first seen after the latest
-        marker) stay hidden; imported products keep their own first runs.
+        Products that a run wrote before it failed stay hidden, whichever runs
+        follow; they are written again with the run that commits them.
         """
         cat = self.read("catalog", CATALOG_SCHEMA)
-        latest = self.latest_run()
-        if latest is None:
+        if not self.exists("runs"):
             return cat.limit(0).select(*C.CATALOG_COLS)
-        return cat.filter(F.col("first_run_id") <= F.lit(latest)).select(*C.CATALOG_COLS)
+        imported = max(partition_values(self.spark, self.path("imports"), "run_id"), default=0)
+        runs = self.runs().select(F.col("run_id").alias("first_run_id"))
+        later = cat.filter(F.col("first_run_id") > F.lit(imported)).join(runs, "first_run_id", "left_semi")
+        return cat.filter(F.col("first_run_id") <= F.lit(imported)).unionByName(later).select(*C.CATALOG_COLS)
 
     def snapshot(self) -> DataFrame:
         """Latest stored row per product as of the latest committed run."""
@@ -124,10 +118,11 @@ class Store:
         self._write(rows.select(*CHANGE_COLS), "history", "run_id")
         self._write(unknown, "history_rejects", None)
         last = legacy_history.agg(F.max("run_id")).first()[0]
-        self._write_snapshot(self.read("history").select(*HISTORY_COLS), last)
+        self._write_snapshot(self.read("history", S.CHANGES).select(*HISTORY_COLS), last)
         markers = runs.filter(F.col("run_id") <= F.lit(last)).select(
             "run_id", F.col("started_at").alias("observed_at"), "username", "execution_context"
         )
+        self._write_partition(self.spark.range(1).withColumn("run_id", F.lit(last)), "imports", "run_id", last)
         self._write(markers, "runs", "run_id")
 
     def partition_path(self, table: str, column: str, value: int) -> str:
@@ -217,9 +212,9 @@ class Store:
         if card_counts is not None:
             self._write(card_counts.filter(keep), "card_counts", "run_id")
         last = run_ids[-1]
-        merged = stored.unionByName(changes.select(*HISTORY_COLS)) if use_snapshot else self.read("history").select(
+        merged = stored.unionByName(changes.select(*HISTORY_COLS)) if use_snapshot else self.read("history", S.CHANGES).select(
             *HISTORY_COLS
         ).filter(F.col("run_id") <= F.lit(last))
         self._write_snapshot(merged, last)
         self._write(fresh_runs.filter(keep), "runs", "run_id")
-        return self.read("history").filter(keep).select(*CHANGE_COLS)
+        return self.read("history", S.CHANGES).filter(keep).select(*CHANGE_COLS)

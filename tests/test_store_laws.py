@@ -76,3 +76,24 @@ def test_approximate_counts_within_five_percent(spark, small_dir, sf):
     for r in daily:
         p, s = exact_daily[r["sale_date"]]
         assert abs(r["products"] - p) <= 0.05 * p and abs(r["on_sale"] - s) <= 0.05 * max(s, 1)
+
+
+def test_products_of_a_failed_run_stay_hidden(spark, tiny_dir):
+    """A run fails before its marker is written; the next one brings the same new product, at a path given as a URI."""
+    local = IJ.imported_store(spark, tiny_dir)
+    store = type(local)(spark, f"file://{local.root}")
+    assert store.latest_run() == local.latest_run() and store.catalog().count() == local.catalog().count() > 0
+    seen = IJ.card_observations(spark, tiny_dir).limit(1).withColumn("name", F.lit("Made-up lamp for this test"))
+    last = store.latest_run()
+    of_run = lambda run: seen.withColumn("run_id", F.lit(run).cast("bigint"))
+    failed = IJ.C.new_products(of_run(last + 1), store.catalog().select("name"))
+    store._write_partition(failed.select(*IJ.C.CATALOG_COLS), "catalog", "first_run_id", last + 1)
+    assert store.catalog().filter("name like 'Made-up%'").count() == 0
+    marker = store.runs().limit(1).withColumn("run_id", F.lit(last + 2).cast("bigint"))
+    store.ingest_one(last + 2, of_run(last + 2), None, marker)
+    assert [r["first_run_id"] for r in store.catalog().filter("name like 'Made-up%'").collect()] == [last + 2]
+
+
+def test_stored_run_ids_are_bigint(spark, tiny_dir):
+    for job in (IJ.ingest_card_runs, IJ.ingest_page_runs, IJ.latest_snapshot_upsert):
+        assert dict(job(spark, tiny_dir).dtypes)["run_id"] == "bigint"
