@@ -1,6 +1,6 @@
 """Finds benchmark passages inside training documents and removes the documents that hold them.
 
-Training text is indexed shard by shard: each shard (a few MB of text inside
+Training text is indexed shard by shard: each shard (about one MB of text inside
 a Spark task) sorts its word suffixes into a suffix array, and every suffix of
 the benchmark is binary-searched in it.  A suffix that shares its first
 ``window`` words with a training suffix is a verbatim match; neighbouring
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from shelfprice.llm.words import ALNUM, LOWER, Words, slices, windows, words_of
 
-SHARD_BYTES = 1 << 22
+SHARD_BYTES = 1 << 20
 MATCH = "array<struct<item_id: string, item_word: int, doc_word: int, n_words: int>>"
 _FILTER_BITS = 22
 

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -113,7 +113,9 @@ def words_of(column: pa.Array, word_bytes: np.ndarray = SPACED, fold: np.ndarray
     ends[edges] = inside[edges]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, len(data) + 1)[: len(data)], out=sums[1:])
+    np.take(_BYTE_VALUES, data, out=sums[1:], mode="clip")
+    sums[1:] *= _powers(_BASE, len(data) + 1)[: len(data)]
+    np.cumsum(sums, out=sums)
     hashes = mix((sums[end] - sums[start]) * _powers(_INVERSE, len(data) + 1)[start])
     return Words(hashes, np.searchsorted(start, offsets), start, end, data)
 
