@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfprice.llm.scratch import small_batches
 from shelfprice.llm.words import ALNUM, LOWER, Words, slices, windows, words_of
 
 SHARD_BYTES = 1 << 20
@@ -167,6 +168,7 @@ def _search(block: Block, last: bool):
 
 def benchmark_blocks(items: DataFrame, window: int, block_bytes: int) -> Iterator[Block]:
     """Indexes of the benchmark, each over at most about ``block_bytes`` of text (or one longer item)."""
+    small_batches(items.sparkSession)
     items = items.select(F.col("item_id").cast("string").alias("item_id"), "text").where("item_id is not null and text is not null").distinct()
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     n = size // block_bytes + 1

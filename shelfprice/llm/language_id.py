@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfprice.llm.scratch import small_batches
 from shelfprice.llm.words import slices, text_bytes
 
 BUCKET_BITS = 12
@@ -90,6 +91,7 @@ def _lower(text: Column) -> Column:
 
 def train(rows: DataFrame, train_rows: int = TRAIN_ROWS, ridge: float = 0.1) -> Model | None:
     """Fits the bit classifiers on labelled rows (doc_id, text, lang)."""
+    small_batches(rows.sparkSession)
     rows = rows.where("lang is not null").where(F.col("text").rlike(r"\p{L}"))
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
