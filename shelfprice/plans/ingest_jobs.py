@@ -11,16 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfprice import schemas as S
 from shelfprice.operators import catalog as C
 from shelfprice.operators import changes as CH
 from shelfprice.operators import reports, timeline
 from shelfprice.plans.store import Store
-from shelfprice.session import fresh_folder
+from shelfprice.session import fresh_folder, named_folder
 from shelfprice.sources import cards, html_cards, tables
+from shelfprice.sources.paths import state_of
 
 CAPTURE_RUN = 81
 CHART_AS_OF = "2024-04-30"
 REPORT_USER = "svc-scraper"
+STORE_INPUTS = ["legacy_catalog", "legacy_history", "scrape_runs", "card_texts", "listing_pages"]
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -133,10 +136,14 @@ def capture_changes(spark, folder, run_id: int = CAPTURE_RUN):
 def imported_store(spark: SparkSession, folder: str) -> Store:
     """A new store holding the imported legacy catalog and log."""
     store = Store(spark, fresh_folder(spark, "store"))
+    import_into(store, spark, folder)
+    return store
+
+
+def import_into(store: Store, spark, folder) -> None:
     store.import_legacy(
         tables.read_legacy_catalog(spark, folder).rows, tables.read_legacy_history(spark, folder).rows, _runs(spark, folder)
     )
-    return store
 
 
 def card_run_markers(spark, folder) -> DataFrame:
@@ -180,21 +187,26 @@ def ingest_pages_into(store: Store, spark, folder) -> DataFrame:
         extracted.unpersist()
 
 
-_FULL_STORES: dict[tuple[int, str], tuple[Store, DataFrame, DataFrame]] = {}
+def full_store(spark: SparkSession, folder: str) -> Store:
+    """The store with every landed run, under a name that follows from the files of its input.
 
+    An existing store is opened and only runs it lacks are ingested, so a build
+    that was interrupted goes on with the first stage that isn't committed.
+    """
+    store = Store(spark, named_folder(spark, f"store-{state_of(spark, [f'{folder}/{t}.parquet' for t in STORE_INPUTS])}"))
+    latest = store.latest_run()
+    if latest is None:
+        import_into(store, spark, folder)
+    if latest is None or latest < _runs(spark, folder).agg(F.max("run_id")).first()[0]:
+        ingest_cards_into(store, spark, folder)
+        ingest_pages_into(store, spark, folder)
+    return store
 
-def full_store(spark: SparkSession, folder: str) -> tuple[Store, DataFrame, DataFrame]:
-    """The store after importing and ingesting every landed run, built once per session and folder.
 
-    Returns the store and the rows written by the card and page ingests.
-    """
-    key = (id(spark), folder)
-    if key not in _FULL_STORES:
-        store = imported_store(spark, folder)
-        card_rows = ingest_cards_into(store, spark, folder)
-        page_rows = ingest_pages_into(store, spark, folder)
-        _FULL_STORES[key] = (store, card_rows, page_rows)
-    return _FULL_STORES[key]
+def _ingested(spark, folder) -> tuple[DataFrame, F.Column]:
+    """Rows that landed runs added to the full store, and whether a row's run landed as card texts."""
+    last_card_run = _t(spark, folder, "card_texts").agg(F.max("run_id")).first()[0]
+    return full_store(spark, folder).history().filter(F.col("reason") != "imported"), F.col("run_id") <= F.lit(last_card_run)
 
 
 def import_legacy_store(spark, folder):
@@ -210,97 +222,104 @@ def ingest_run(spark, folder, run_id: int = CAPTURE_RUN):
 
 
 def ingest_card_runs(spark, folder):
-    return full_store(spark, folder)[1]
+    """Price rows that all committed card runs added to the store."""
+    rows, of_cards = _ingested(spark, folder)
+    return rows.filter(of_cards)
 
 
 def ingest_page_runs(spark, folder):
-    return full_store(spark, folder)[2]
+    """Price rows that all committed page-snapshot runs added to the store."""
+    rows, of_cards = _ingested(spark, folder)
+    return rows.filter(~of_cards)
 
 
 def store_history(spark, folder):
-    return full_store(spark, folder)[0].history().select(*CH.HISTORY_COLS)
+    return full_store(spark, folder).history().select(*CH.HISTORY_COLS)
 
 
 def catalog_upsert(spark, folder):
-    return full_store(spark, folder)[0].catalog()
+    return full_store(spark, folder).catalog()
 
 
 def latest_snapshot_upsert(spark, folder):
-    return full_store(spark, folder)[0].snapshot()
+    return full_store(spark, folder).snapshot()
 
 
-def ingest_run_sequence(spark, folder):
+def ingest_run_sequence(spark, folder, store: Store | None = None, stop_after: int | None = None):
     """Ingests committed card runs one at a time in run order, each against the store the previous left.
 
-    Clean observations and rejects of all landed card runs are written once
-    into the store's own tables, partitioned by run; they stay invisible
-    until each run's marker is written, and each step reads only its own
-    run's partition.  A restart resumes at the first run without a marker:
-    earlier runs are refused as not newer than the store.
+    Goes on in ``store`` with the first run it lacks, or in a newly imported one;
+    ``stop_after`` is the last run to ingest.  Clean observations and rejects of
+    the runs to come are written once into the store's own tables, partitioned by
+    run; they stay invisible until each run's marker is written, and each step
+    reads only its own run's partition.
     """
-    store = imported_store(spark, folder)
-    distinct = cards.distinct_cards(_t(spark, folder, "card_texts"), _runs(spark, folder)).persist()
-    try:
-        cards.observations_from(distinct).write.mode("overwrite").partitionBy("run_id").parquet(store.path("observations"))
-        cards.rejects_from(distinct).write.mode("overwrite").partitionBy("run_id").parquet(store.path("rejects"))
-    finally:
-        distinct.unpersist()
-    obs_table = spark.read.parquet(store.path("observations"))
-    rej_table = spark.read.parquet(store.path("rejects"))
+    store = store or imported_store(spark, folder)
     markers = card_run_markers(spark, folder).filter(F.col("run_id") > F.lit(store.latest_run()))
-    for row in markers.orderBy("run_id").collect():
-        run_id = row["run_id"]
-        obs = obs_table.filter(F.col("run_id") == F.lit(run_id))
-        rej = rej_table.filter(F.col("run_id") == F.lit(run_id))
-        store.ingest_one(run_id, obs, rej, spark.createDataFrame([row], markers.schema), staged=True)
+    if stop_after is not None:
+        markers = markers.filter(F.col("run_id") <= F.lit(stop_after))
+    todo = markers.orderBy("run_id").collect()
+    if todo:
+        landed = _t(spark, folder, "card_texts").filter(F.col("run_id").between(todo[0]["run_id"], todo[-1]["run_id"]))
+        distinct = cards.distinct_cards(landed, _runs(spark, folder)).persist()
+        try:
+            store.stage(cards.observations_from(distinct), cards.rejects_from(distinct))
+        finally:
+            distinct.unpersist()
+        obs_table, rej_table = store.read("observations", S.OBSERVATIONS), store.read("rejects")
+    for row in todo:
+        of_run = F.col("run_id") == F.lit(row["run_id"])
+        store.ingest_one(
+            row["run_id"], obs_table.filter(of_run), rej_table.filter(of_run), spark.createDataFrame([row], markers.schema), staged=True
+        )
     return store.history().filter(F.col("reason") != "imported").select(*CH.HISTORY_COLS, "reason")
 
 
 # -- reports over the full store ----------------------------------------------
 def top_deals_current(spark, folder):
-    store = full_store(spark, folder)[0]
+    store = full_store(spark, folder)
     return reports.top_deals(store.catalog(), store.history())
 
 
 def watchlist_hits_current(spark, folder):
-    store = full_store(spark, folder)[0]
+    store = full_store(spark, folder)
     return reports.watchlist_hits(store.catalog(), store.history(), _t(spark, folder, "watchlist"))
 
 
 def price_changes_current(spark, folder):
-    store = full_store(spark, folder)[0]
+    store = full_store(spark, folder)
     return reports.price_changes(
         store.catalog(), store.history(), store.runs().withColumnRenamed("observed_at", "started_at"), "latest_run"
     )
 
 
 def kpi_bands_current(spark, folder):
-    return reports.kpi_bands(full_store(spark, folder)[0].history())
+    return reports.kpi_bands(full_store(spark, folder).history())
 
 
 def daily_sale_trend(spark, folder):
-    return reports.daily_sale_share(full_store(spark, folder)[0].history())
+    return reports.daily_sale_share(full_store(spark, folder).history())
 
 
 def price_chart_series(spark, folder):
-    return timeline.price_points(full_store(spark, folder)[0].history(), CHART_AS_OF)
+    return timeline.price_points(full_store(spark, folder).history(), CHART_AS_OF)
 
 
 def best_time_to_buy(spark, folder):
     """Buying advice per product over the full store, as of the end of the span."""
     from shelfprice.operators.advice import best_time_to_buy as advise
 
-    store = full_store(spark, folder)[0]
+    store = full_store(spark, folder)
     return advise(store.catalog(), store.history(), CHART_AS_OF)
 
 
 def category_sale_share(spark, folder):
     """Per day and category share of products on sale over the full store."""
-    store = full_store(spark, folder)[0]
+    store = full_store(spark, folder)
     return reports.category_sale_share(store.catalog(), store.history())
 
 
 def price_range(spark, folder):
     """Per product lowest, highest and current effective price over the full store."""
-    store = full_store(spark, folder)[0]
+    store = full_store(spark, folder)
     return reports.price_range(store.catalog(), store.history())

@@ -114,7 +114,7 @@ def run_reports(spark, folder):
 
 def scrape_store_report(spark, folder):
     """Ingests every landed run, then writes each subscriber's digest and alerts as of the last run."""
-    store = ingest_jobs.full_store(spark, folder)[0]
+    store = ingest_jobs.full_store(spark, folder)
     runs = store.runs()
     as_of = runs.orderBy(F.col("run_id").desc()).select("observed_at").first()[0]
     as_of = as_of.replace(tzinfo=dt.timezone.utc) if as_of.tzinfo is None else as_of

@@ -11,12 +11,12 @@ Layout under one root folder (a shared file system path on a cluster)::
     snapshot/as_of_run=N/        latest row per product after run N
     card_counts/run_id=N/        cards found per page (page-snapshot runs)
     imports/run_id=N/            the last run of the imported log
-    runs/run_id=N/               run markers; a run exists once its marker does
+    runs/upto=N/                 one file for each ingest: the markers of its runs, N the newest
 
 Every table is partitioned by run and written with dynamic partition
-overwrite, so re-running a run rewrites its own partitions only.  The run
-marker is written last: a crash leaves no committed partial run, and
-readers see only rows of committed runs.  Runs not newer than the store's
+overwrite, so re-running a run rewrites its own partitions only.  The
+markers of an ingest are one file, written last: either all of its runs
+are committed or none, and readers see only rows of committed runs.  Runs not newer than the store's
 latest run are refused, so a replay writes nothing.
 """
 
@@ -36,6 +36,7 @@ from shelfprice.sources.paths import names_in, partition_values
 HISTORY_COLS = CH.HISTORY_COLS
 CATALOG_SCHEMA = S.LEGACY_CATALOG
 CHANGE_COLS = HISTORY_COLS + ["reason"]
+MARKER_COLS = ["run_id", "observed_at", "username", "execution_context"]
 
 
 class Store:
@@ -69,7 +70,7 @@ class Store:
 
     # -- committed views -------------------------------------------------
     def runs(self) -> DataFrame:
-        return self.read("runs", S.RUNS)
+        return self.read("runs", S.RUNS).select(*MARKER_COLS)
 
     def latest_run(self) -> int | None:
         """The newest committed run: the highest marker partition whose write completed.
@@ -78,7 +79,11 @@ class Store:
         folder still holding ``_temporary`` or no data file is a write in
         progress and does not count.
         """
-        return max(partition_values(self.spark, self.path("runs"), "run_id"), default=None)
+        return max(partition_values(self.spark, self.path("runs"), "upto"), default=None)
+
+    def _commit(self, markers: DataFrame, upto: int) -> None:
+        """Makes runs visible, all at once: their markers are a single file, which appears by one rename."""
+        markers.select(*MARKER_COLS).coalesce(1).write.mode("overwrite").parquet(self.partition_path("runs", "upto", upto))
 
     def _committed(self, table: str) -> DataFrame:
         return self.read(table).join(self.runs().select("run_id"), "run_id", "left_semi")
@@ -123,7 +128,7 @@ class Store:
             "run_id", F.col("started_at").alias("observed_at"), "username", "execution_context"
         )
         self._write_partition(self.spark.range(1).withColumn("run_id", F.lit(last)), "imports", "run_id", last)
-        self._write(markers, "runs", "run_id")
+        self._commit(markers, last)
 
     def partition_path(self, table: str, column: str, value: int) -> str:
         return os.path.join(self.path(table), f"{column}={value}")
@@ -132,6 +137,11 @@ class Store:
         """Overwrites one partition folder; re-running the same run rewrites only it."""
         df.drop(column).write.mode("overwrite").parquet(self.partition_path(table, column, value))
 
+    def stage(self, observations: DataFrame, rejects: DataFrame) -> None:
+        """Writes observations and rejects of runs to come; they stay invisible until the runs are committed."""
+        self._write(observations, "observations", "run_id")
+        self._write(rejects, "rejects", "run_id")
+
     def ingest_one(
         self, run_id: int, observations: DataFrame, rejects: DataFrame | None, marker: DataFrame, staged: bool = False
     ) -> DataFrame:
@@ -161,7 +171,7 @@ class Store:
             "run_id", F.lit(run_id).cast("bigint")
         )
         self._write_snapshot(previous.unionByName(written.select(*HISTORY_COLS)), run_id)
-        self._write_partition(marker.select("run_id", "observed_at", "username", "execution_context"), "runs", "run_id", run_id)
+        self._commit(marker, run_id)
         return written.select(*CHANGE_COLS)
 
     def _write_snapshot(self, rows: DataFrame, run: int) -> None:
@@ -174,19 +184,16 @@ class Store:
         rejects: DataFrame | None,
         run_markers: DataFrame,
         card_counts: DataFrame | None = None,
-        use_snapshot: bool = False,
     ) -> DataFrame:
         """Ingests committed runs newer than the store's latest run; returns the rows written.
 
         ``observations`` are clean observations (with category and link);
         ``run_markers`` the markers of the runs to ingest.  Older or replayed
-        runs are dropped first, so ingesting twice writes nothing.  With
-        ``use_snapshot`` the previous rows come from the latest-price snapshot
-        instead of the full history (one run at a time, in run order).
+        runs are dropped first, so ingesting twice writes nothing.
         """
         latest = self.latest_run()
         fresh_runs = run_markers if latest is None else run_markers.filter(F.col("run_id") > F.lit(latest))
-        fresh_runs = fresh_runs.select("run_id", "observed_at", "username", "execution_context")
+        fresh_runs = fresh_runs.select(*MARKER_COLS)
         # The marker list is tiny; collecting run ids is the only driver-side step.
         run_ids = sorted(r[0] for r in fresh_runs.select("run_id").distinct().collect())
         if not run_ids:
@@ -200,8 +207,7 @@ class Store:
             self._write(rejects.filter(keep), "rejects", "run_id")
         catalog = self.catalog()
         resolved = C.resolve_products(obs, catalog.select("product_id", "name"))
-        stored = self.snapshot() if use_snapshot else self.history().select(*HISTORY_COLS)
-        changes = CH.capture(stored, resolved)
+        changes = CH.capture(self.history().select(*HISTORY_COLS), resolved)
         fresh_products = C.new_products(obs, catalog.select("name"))
 
         # Materialise each run's output before writing under paths its plan reads.
@@ -212,9 +218,6 @@ class Store:
         if card_counts is not None:
             self._write(card_counts.filter(keep), "card_counts", "run_id")
         last = run_ids[-1]
-        merged = stored.unionByName(changes.select(*HISTORY_COLS)) if use_snapshot else self.read("history", S.CHANGES).select(
-            *HISTORY_COLS
-        ).filter(F.col("run_id") <= F.lit(last))
-        self._write_snapshot(merged, last)
-        self._write(fresh_runs.filter(keep), "runs", "run_id")
+        self._write_snapshot(self.snapshot().unionByName(changes.select(*HISTORY_COLS)), last)
+        self._commit(fresh_runs, last)
         return self.read("history", S.CHANGES).filter(keep).select(*CHANGE_COLS)

@@ -53,7 +53,12 @@ def work_root(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the work root for one job run."""
+    return named_folder(spark, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def named_folder(spark: SparkSession, name: str) -> str:
+    """The path of a folder under the work root that later jobs find again by its name."""
     root = work_root(spark)
     if root.startswith("file:"):
         root = root[len("file:"):]
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(root, name)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -21,3 +23,17 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[int]
             if "_temporary" not in files and any(f.startswith("part-") for f in files):
                 done.append(int(name[len(prefix):]))
     return done
+
+
+def state_of(spark: SparkSession, tables: list[str]) -> str:
+    """A short name for what the tables hold now: it changes with any file's name, size or time."""
+    digest = hashlib.sha256()
+    for table in tables:
+        path = spark._jvm.org.apache.hadoop.fs.Path(table)
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+        found = []
+        while files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+        digest.update("\n".join(sorted(found)).encode())
+    return digest.hexdigest()[:16]

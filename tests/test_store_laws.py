@@ -18,7 +18,7 @@ def _ord(r):
 
 def test_page_runs_follow_the_change_rule(spark, tiny_dir):
     """Page-run rows equal the change rule applied in Python over stored rows and page observations."""
-    store, card_rows, page_rows = IJ.full_store(spark, tiny_dir)
+    store, card_rows, page_rows = IJ.full_store(spark, tiny_dir), IJ.ingest_card_runs(spark, tiny_dir), IJ.ingest_page_runs(spark, tiny_dir)
     stored = [r.asDict() for r in IJ.imported_history(spark, tiny_dir).collect()]
     stored += [r.asDict() for r in card_rows.collect()]
     catalog = {r["name"]: r["product_id"] for r in store.catalog().collect()}
@@ -51,7 +51,7 @@ def test_page_runs_follow_the_change_rule(spark, tiny_dir):
 
 
 def test_store_history_is_the_union(spark, tiny_dir):
-    store, card_rows, page_rows = IJ.full_store(spark, tiny_dir)
+    store, card_rows, page_rows = IJ.full_store(spark, tiny_dir), IJ.ingest_card_runs(spark, tiny_dir), IJ.ingest_page_runs(spark, tiny_dir)
     history = IJ.store_history(spark, tiny_dir)
     parts = IJ.import_legacy_store(spark, tiny_dir).unionByName(card_rows.drop("reason")).unionByName(page_rows.drop("reason"))
     assert sorted(history.collect()) == sorted(parts.collect())
@@ -97,3 +97,32 @@ def test_products_of_a_failed_run_stay_hidden(spark, tiny_dir):
 def test_stored_run_ids_are_bigint(spark, tiny_dir):
     for job in (IJ.ingest_card_runs, IJ.ingest_page_runs, IJ.latest_snapshot_upsert):
         assert dict(job(spark, tiny_dir).dtypes)["run_id"] == "bigint"
+
+
+def test_a_stopped_sequence_goes_on_in_its_store(spark, tiny_dir):
+    store = IJ.imported_store(spark, tiny_dir)
+    IJ.ingest_run_sequence(spark, tiny_dir, store, stop_after=82)
+    again = type(store)(spark, store.root)
+    assert again.latest_run() == 82
+    rows = IJ.ingest_run_sequence(spark, tiny_dir, again, stop_after=84)
+    batch = IJ.ingest_card_runs(spark, tiny_dir).filter("run_id <= 84").select(*rows.columns)
+    assert sorted(rows.collect(), key=str) == sorted(batch.collect(), key=str) != []
+    assert again.latest_run() == 84
+
+
+def test_a_batch_that_fails_before_its_commit_leaves_no_run(spark, tiny_dir, monkeypatch):
+    store = IJ.imported_store(spark, tiny_dir)
+    before = (store.latest_run(), store.history().count(), store.catalog().count())
+
+    def fail(*_):
+        raise OSError("made up for this test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "_commit", fail)
+        with pytest.raises(OSError):
+            IJ.ingest_cards_into(store, spark, tiny_dir)
+    assert before == (store.latest_run(), store.history().count(), store.catalog().count())
+    IJ.ingest_cards_into(store, spark, tiny_dir)
+    rows = store.history().filter("reason <> 'imported'")
+    assert sorted(rows.collect(), key=str) == sorted(IJ.ingest_card_runs(spark, tiny_dir).select(*rows.columns).collect(), key=str)
+    assert store.catalog().count() == store.catalog().select("name").distinct().count()
