@@ -3,8 +3,9 @@
 From the change-only log, a sale starts where a row carries a sale price and
 the product's previous row did not.  Per product the job learns how often
 sales start (the mean gap between sale starts), how deep they usually are,
-and on which weekday they usually start, then predicts the next sale start
-and advises: buy now when a sale at least as deep as usual is on, wait when
+and on which weekday they usually start (of several, the first by name), then
+predicts the next sale start, in whole gaps from the last one and never before
+the day of the advice, and advises: buy now when a sale at least as deep as usual is on, wait when
 the next sale is expected soon, otherwise buy when needed.
 """
 
@@ -42,7 +43,7 @@ def best_time_to_buy(catalog: DataFrame, history: DataFrame, as_of, wait_days: i
         F.count(F.lit(1)).alias("sale_starts"),
         F.avg("_gap_days").alias("avg_days_between_sales"),
         F.max("observed_at").alias("last_sale_start"),
-        F.mode(F.date_format(utc_date("observed_at"), "EEEE")).alias("usual_sale_weekday"),
+        F.mode(F.date_format(utc_date("observed_at"), "EEEE"), deterministic=True).alias("usual_sale_weekday"),
     )
     depth = history.filter(F.col("sale_price").isNotNull()).groupBy("product_id").agg(
         F.avg(M.discount(F.col("price"), F.col("sale_price"))).alias("typical_discount")
@@ -51,9 +52,10 @@ def best_time_to_buy(catalog: DataFrame, history: DataFrame, as_of, wait_days: i
         "current_discount", M.discount(F.col("price"), F.col("sale_price"))
     )
     as_of_date = F.lit(dt.date.fromisoformat(str(as_of)))
+    gap = F.col("avg_days_between_sales")
+    gaps_passed = F.greatest(F.ceil(F.datediff(as_of_date, utc_date("last_sale_start")) / gap), F.lit(1))
     next_sale = F.when(
-        F.col("avg_days_between_sales").isNotNull(),
-        F.timestamp_add("SECOND", (F.col("avg_days_between_sales") * 86400).cast("bigint"), F.col("last_sale_start")),
+        gap > 0, F.timestamp_add("SECOND", F.ceil(gaps_passed * gap * 86400).cast("bigint"), F.col("last_sale_start"))
     )
     joined = (
         catalog.select("product_id", "name")
