@@ -16,24 +16,30 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfprice.functions.order import ORD, ord_asc
+from shelfprice.functions.order import ORD
 
 
 def with_neighbors(
-    df: DataFrame, key: str | list[str], prev_cols: list[str] = (), next_cols: list[str] = (), rank: bool = False
+    df: DataFrame,
+    key: str | list[str],
+    prev_cols: list[str] = (),
+    next_cols: list[str] = (),
+    rank: bool = False,
+    order: list[str] = ORD,
 ) -> DataFrame:
     """Adds neighbour columns within ``key`` in ORD.
 
     ``_has_prev`` and ``_prev_<c>`` for ``prev_cols``; ``_has_next`` and
     ``_next_<c>`` for ``next_cols``; ``_seq`` (1-based position in ORD) when
-    ``rank``.  ``df`` must hold the ORD columns.
+    ``rank``.  ``df`` must hold the ORD columns, or those of another ``order``
+    that starts with a timestamp.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    carry = [c for c in dict.fromkeys([*prev_cols, *next_cols]) if c not in ORD]
-    rows = df.withColumn("_row", F.struct(*ORD, *carry)).withColumn("_day", F.date_trunc("day", "observed_at"))
+    carry = [c for c in dict.fromkeys([*prev_cols, *next_cols]) if c not in order]
+    rows = df.withColumn("_row", F.struct(*order, *carry)).withColumn("_day", F.date_trunc("day", order[0]))
 
     days = rows.groupBy(*keys, "_day").agg(
         F.max("_row").alias("_last"), F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")
@@ -48,7 +54,7 @@ def with_neighbors(
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
     )
 
-    own = Window.partitionBy(*keys, "_day").orderBy(*ord_asc())
+    own = Window.partitionBy(*keys, "_day").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     rows = rows.select(
         *df.columns,
         "_day",
@@ -69,6 +75,21 @@ def with_neighbors(
     return rows.join(days, same).select(*df.columns, *added)
 
 
-def with_previous(df: DataFrame, key: str | list[str], cols: list[str]) -> DataFrame:
-    """Adds ``_has_prev`` and ``_prev_<c>``: the previous row of the key in ORD."""
-    return with_neighbors(df, key, prev_cols=cols)
+def with_previous(df: DataFrame, key: str | list[str], cols: list[str], order: list[str] = ORD) -> DataFrame:
+    """Adds ``_has_prev`` and ``_prev_<c>``: the previous row of the key in ``order``."""
+    return with_neighbors(df, key, prev_cols=cols, order=order)
+
+
+def with_running_count(ranked: DataFrame, key: str, flag: Column, name: str) -> DataFrame:
+    """Adds how many rows of the key, up to and including this one, have ``flag`` set.
+
+    ``ranked`` comes from ``with_neighbors`` with ``rank``; keys are split by day as there.
+    """
+    rows = ranked.withColumns({"_flag": flag.cast("int"), "_day": F.date_trunc("day", "observed_at")})
+    earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy(key, "_day").agg(F.sum("_flag").alias("_flags")).select(
+        key, "_day", F.coalesce(F.sum("_flags").over(earlier), F.lit(0)).alias("_flags_before")
+    )
+    own = Window.partitionBy(key, "_day").orderBy("_seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_flags", F.sum("_flag").over(own)).join(days, [key, "_day"])
+    return rows.select(*ranked.columns, (F.col("_flags_before") + F.col("_flags")).cast("int").alias(name))

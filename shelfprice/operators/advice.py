@@ -30,12 +30,7 @@ def best_time_to_buy(catalog: DataFrame, history: DataFrame, as_of, wait_days: i
     starts = rows.filter(
         F.col("sale_price").isNotNull() & (~F.col("_has_prev") | F.col("_prev_sale_price").isNull())
     ).select("product_id", "observed_at")
-    gaps = with_previous(
-        starts.withColumns({"run_id": F.lit(0).cast("bigint"), "page_id": F.lit(0).cast("bigint"),
-                            "position": F.lit(0), "price": F.lit(None).cast("decimal(12,2)"),
-                            "sale_price": F.lit(None).cast("decimal(12,2)")}),
-        "product_id", ["observed_at"],
-    ).withColumn(
+    gaps = with_previous(starts, "product_id", ["observed_at"], order=["observed_at"]).withColumn(
         "_gap_days",
         F.when(F.col("_has_prev"), (F.unix_micros("observed_at") - F.unix_micros("_prev_observed_at")) / 86_400_000_000.0),
     )

@@ -1,4 +1,4 @@
-"""Per-product price step functions and chart points."""
+"""Per-product price step functions, chart points and sale periods."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfprice.functions import money as M
 from shelfprice.functions.dates import utc_date
-from shelfprice.functions.sequence import with_neighbors
+from shelfprice.functions.sequence import with_neighbors, with_running_count
 
 HISTORY_COLS = ["product_id", "run_id", "observed_at", "page_id", "position", "price", "sale_price"]
 
@@ -62,3 +62,22 @@ def price_points(history: DataFrame, as_of) -> DataFrame:
         "product_id", (F.col("point") + 1).alias("point"), _as_date(as_of).alias("point_date"), "effective_price",
     )
     return _labels(points.drop("_has_next").unionByName(closing))
+
+
+def sale_periods(history: DataFrame) -> DataFrame:
+    """Each unbroken series of a product's rows with a sale price: its span, lowest price and deepest discount.
+
+    A price change within a sale does not end it.  ``ended_at`` is the time of
+    the product's next row without a sale price, NULL while the sale lasts.
+    """
+    rows = with_neighbors(
+        history.select(*HISTORY_COLS), "product_id", prev_cols=["sale_price"], next_cols=["observed_at"], rank=True
+    )
+    on_sale = F.col("sale_price").isNotNull()
+    periods = with_running_count(rows, "product_id", on_sale & F.col("_prev_sale_price").isNull(), "period")
+    return periods.filter(on_sale).groupBy("product_id", "period").agg(
+        F.min("observed_at").alias("started_at"),
+        F.max_by("_next_observed_at", "_seq").alias("ended_at"),
+        F.min("sale_price").alias("lowest_price"),
+        F.max(M.discount_pct(F.col("price"), F.col("sale_price"))).alias("best_discount_pct"),
+    )

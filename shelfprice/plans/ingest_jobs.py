@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfprice import schemas as S
 from shelfprice.operators import catalog as C
 from shelfprice.operators import changes as CH
-from shelfprice.operators import reports, timeline
+from shelfprice.operators import reports, shelf, timeline
 from shelfprice.plans.store import Store
 from shelfprice.session import fresh_folder, named_folder
 from shelfprice.sources import cards, html_cards, tables
@@ -187,13 +187,18 @@ def ingest_pages_into(store: Store, spark, folder) -> DataFrame:
         extracted.unpersist()
 
 
+def _named_store(spark: SparkSession, folder: str, name: str, inputs: list[str]) -> Store:
+    """A store whose name follows from the files of its input, so that later jobs find it again."""
+    return Store(spark, named_folder(spark, f"{name}-{state_of(spark, [f'{folder}/{t}.parquet' for t in inputs])}"))
+
+
 def full_store(spark: SparkSession, folder: str) -> Store:
-    """The store with every landed run, under a name that follows from the files of its input.
+    """The store with every landed run.
 
     An existing store is opened and only runs it lacks are ingested, so a build
     that was interrupted goes on with the first stage that isn't committed.
     """
-    store = Store(spark, named_folder(spark, f"store-{state_of(spark, [f'{folder}/{t}.parquet' for t in STORE_INPUTS])}"))
+    store = _named_store(spark, folder, "store", STORE_INPUTS)
     latest = store.latest_run()
     if latest is None:
         import_into(store, spark, folder)
@@ -203,6 +208,15 @@ def full_store(spark: SparkSession, folder: str) -> Store:
     return store
 
 
+def monitor_store(spark: SparkSession, folder: str) -> Store:
+    """The store that the scheduled job keeps, filled with the imported log and the card runs when first opened."""
+    store = _named_store(spark, folder, "monitor", [*STORE_INPUTS, "watchlist", "subscribers"])
+    if store.latest_run() is None:
+        import_into(store, spark, folder)
+    ingest_cards_into(store, spark, folder)
+    return store
+
+
 def _ingested(spark, folder) -> tuple[DataFrame, F.Column]:
     """Rows that landed runs added to the full store, and whether a row's run landed as card texts."""
     last_card_run = _t(spark, folder, "card_texts").agg(F.max("run_id")).first()[0]
@@ -323,3 +337,20 @@ def price_range(spark, folder):
     """Per product lowest, highest and current effective price over the full store."""
     store = full_store(spark, folder)
     return reports.price_range(store.catalog(), store.history())
+
+
+def sale_periods(spark, folder):
+    """When each product was on sale, for how long and how deep, over the full store."""
+    return timeline.sale_periods(full_store(spark, folder).history())
+
+
+def off_shelf_products(spark, folder):
+    """Stored products that the shop's latest run no longer shows."""
+    store = full_store(spark, folder)
+    seen = store.cards_of_runs("observations").unionByName(store.cards_of_runs("rejects"))
+    return shelf.off_shelf_products(store.catalog(), store.snapshot(), seen)
+
+
+def unmatched_watchlist(spark, folder):
+    """Watchlist entries that no stored product can ever meet, with the products probably meant."""
+    return shelf.unmatched_watchlist(full_store(spark, folder).catalog(), _t(spark, folder, "watchlist"))

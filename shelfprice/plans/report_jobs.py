@@ -50,6 +50,10 @@ def malformed_responses(spark, folder):
     return api.malformed_responses(_responses(spark, folder))
 
 
+def restocked_products(spark, folder):
+    return api.restocked_products(_responses(spark, folder))
+
+
 def stock_lookup(spark, folder):
     """In-stock wanted products; failed and unreadable responses are written apart."""
     responses = _responses(spark, folder)
@@ -83,7 +87,8 @@ def _digest_parts(catalog, history, runs, watchlist):
     )
 
 
-def _messages(spark, folder, catalog, history, runs, as_of, dev=False):
+def store_messages(spark, folder, catalog, history, runs, as_of, dev=False):
+    """Digests and alerts for a store given by its catalog, history and runs."""
     subscribers = tables.read_table(spark, folder, "subscribers")
     kpis, watch, deals, changes = _digest_parts(catalog, history, runs, tables.read_table(spark, folder, "watchlist"))
     digests = MSG.build_digests(subscribers, kpis, watch, deals, changes, as_of, dev=dev, max_items=MAX_ITEMS)
@@ -96,19 +101,19 @@ def _legacy(spark, folder):
 
 
 def build_digests(spark, folder):
-    digests, _ = _messages(spark, folder, *_legacy(spark, folder), DIGEST_AS_OF)
+    digests, _ = store_messages(spark, folder, *_legacy(spark, folder), DIGEST_AS_OF)
     return _write_table(spark, digests, "outbox_digests")
 
 
 def build_alerts(spark, folder):
-    _, alerts = _messages(spark, folder, *_legacy(spark, folder), DIGEST_AS_OF)
+    _, alerts = store_messages(spark, folder, *_legacy(spark, folder), DIGEST_AS_OF)
     return _write_table(spark, alerts, "outbox_alerts")
 
 
 def run_reports(spark, folder):
     """The report stage over the imported store, written to the outbox."""
     catalog, history, runs = _legacy(spark, folder)
-    digests, alerts = _messages(spark, folder, catalog, history, runs, DIGEST_AS_OF)
+    digests, alerts = store_messages(spark, folder, catalog, history, runs, DIGEST_AS_OF)
     return _write_table(spark, MSG.outbox(digests, alerts), "outbox")
 
 

@@ -7,6 +7,7 @@ Layout under one root folder (a shared file system path on a cluster)::
     history/run_id=N/            stored price rows with the reason they were kept
     observations/run_id=N/       clean observations of each ingested run
     rejects/run_id=N/            card rows whose texts could not be parsed
+    outbox/run_id=N/             messages written for the store as it stood after run N
     history_rejects/             imported log rows with unknown product ids
     snapshot/as_of_run=N/        latest row per product after run N
     card_counts/run_id=N/        cards found per page (page-snapshot runs)
@@ -23,9 +24,11 @@ latest run are refused, so a replay writes nothing.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfprice import schemas as S
 from shelfprice.operators import catalog as C
@@ -37,6 +40,8 @@ HISTORY_COLS = CH.HISTORY_COLS
 CATALOG_SCHEMA = S.LEGACY_CATALOG
 CHANGE_COLS = HISTORY_COLS + ["reason"]
 MARKER_COLS = ["run_id", "observed_at", "username", "execution_context"]
+SEEN = StructType([f for f in S.OBSERVATIONS if f.name in ("run_id", "name")])
+OUTBOX = StructType([S.OBSERVATIONS["run_id"], *S.OUTBOX])
 
 
 class Store:
@@ -85,14 +90,24 @@ class Store:
         """Makes runs visible, all at once: their markers are a single file, which appears by one rename."""
         markers.select(*MARKER_COLS).coalesce(1).write.mode("overwrite").parquet(self.partition_path("runs", "upto", upto))
 
-    def _committed(self, table: str) -> DataFrame:
-        return self.read(table).join(self.runs().select("run_id"), "run_id", "left_semi")
-
     def history(self) -> DataFrame:
         """Stored price rows of committed runs, with the reason each was kept."""
         rows = self.read("history", S.CHANGES)
         return rows.join(self.runs().select("run_id"), "run_id", "left_semi").select(*CHANGE_COLS)
 
+    def _of_committed_runs(self, table: str, schema: StructType) -> DataFrame:
+        if not self.exists(table):
+            return self.spark.createDataFrame([], schema)
+        return self.read(table, schema).join(self.runs().select("run_id"), "run_id", "left_semi").select(*schema.names)
+
+    def cards_of_runs(self, table: str) -> DataFrame:
+        """Run and name of the cards of committed runs in ``observations`` or ``rejects``."""
+        return self._of_committed_runs(table, SEEN)
+
+    def outbox(self) -> DataFrame:
+        """Messages of committed runs."""
+        return self._of_committed_runs("outbox", OUTBOX)
+
     def catalog(self) -> DataFrame:
         """Imported products, and those first seen in a committed run.
 
@@ -143,7 +158,13 @@ class Store:
         self._write(rejects, "rejects", "run_id")
 
     def ingest_one(
-        self, run_id: int, observations: DataFrame, rejects: DataFrame | None, marker: DataFrame, staged: bool = False
+        self,
+        run_id: int,
+        observations: DataFrame,
+        rejects: DataFrame | None,
+        marker: DataFrame,
+        staged: bool = False,
+        messages: Callable[[DataFrame, DataFrame, DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
         """Ingests one run against the latest-price snapshot; returns the rows written.
 
@@ -151,7 +172,8 @@ class Store:
         overwrites a path its plan reads.  A run not newer than the store's
         latest run writes nothing.  ``staged`` says the run's observations and
         rejects already sit in the store's own tables (written ahead, invisible
-        until the run marker exists).
+        until the run marker exists).  ``messages`` takes the catalog, history
+        and run markers as they stand with this run; what it returns goes to the outbox.
         """
         latest = self.latest_run()
         if latest is not None and run_id <= latest:
@@ -171,6 +193,14 @@ class Store:
             "run_id", F.lit(run_id).cast("bigint")
         )
         self._write_snapshot(previous.unionByName(written.select(*HISTORY_COLS)), run_id)
+        if messages is not None:
+            added = self.read("catalog", CATALOG_SCHEMA).filter(F.col("first_run_id") == F.lit(run_id))
+            sent = messages(
+                catalog.unionByName(added.select(*C.CATALOG_COLS)),
+                self.history().unionByName(written.select(*CHANGE_COLS)),
+                self.runs().unionByName(marker.select(*MARKER_COLS)),
+            )
+            self._write_partition(sent, "outbox", "run_id", run_id)
         self._commit(marker, run_id)
         return written.select(*CHANGE_COLS)
 
