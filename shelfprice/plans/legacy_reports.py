@@ -2,7 +2,7 @@
 
 The imported store is the legacy catalog (one row per product id) and the
 legacy change-only price log, as given.  Its runs are the committed runs up
-to the newest run in the imported log.  Each function takes the session and
+to the last imported one, whether or not that run changed any price.  Each function takes the session and
 the folder holding the tables and returns the report as a DataFrame.
 """
 
@@ -15,6 +15,7 @@ from shelfprice.operators import per_run, reports, timeline
 from shelfprice.sources import tables
 
 TIMELINE_AS_OF = "2024-02-15"
+LAST_IMPORTED_RUN = 80
 
 
 def legacy_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,10 +26,9 @@ def legacy_history(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_legacy_history(spark, folder).rows
 
 
-def legacy_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Committed runs covered by the imported store (up to its newest logged run)."""
-    last = legacy_history(spark, folder).agg(F.max("run_id")).scalar()
-    return tables.read_scrape_runs(spark, folder).filter(F.col("run_id") <= last)
+def legacy_runs(spark: SparkSession, folder: str, last: int = LAST_IMPORTED_RUN) -> DataFrame:
+    """Committed runs of the imported store."""
+    return tables.read_scrape_runs(spark, folder).filter(F.col("run_id") <= F.lit(last))
 
 
 def read_legacy_catalog(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,7 +44,7 @@ CATALOG_VALID = (
     "(SELECT * FROM legacy_catalog WHERE product_id IS NOT NULL AND name IS NOT NULL "
     "AND first_run_id IS NOT NULL AND regexp_full_match(product_id, '[0-9]+'))"
 )
-LEGACY_RUNS = "(SELECT * FROM scrape_runs WHERE run_id <= (SELECT max(run_id) FROM legacy_history))"
+LEGACY_RUNS = "(SELECT * FROM scrape_runs WHERE run_id <= 80)"
 
 LATEST_PRICES_SQL = f"WITH {LATEST_HISTORY_CTE} SELECT * FROM latest"
 

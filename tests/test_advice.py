@@ -5,6 +5,8 @@ from decimal import Decimal
 
 from shelfprice.operators.advice import best_time_to_buy
 from shelfprice.operators.per_run import top_deals_per_run
+from shelfprice.plans.legacy_reports import last_runs
+from shelfprice.schemas import SCRAPE_RUNS
 
 HISTORY = (
     "product_id string, run_id bigint, observed_at timestamp, page_id bigint, position int, "
@@ -39,3 +41,9 @@ def test_a_row_newer_than_the_last_run_is_in_no_report(spark):
     catalog = spark.createDataFrame([("p",)], "product_id string")
     runs = spark.createDataFrame([(1,), (2,)], "run_id bigint")
     assert top_deals_per_run(catalog, history, runs).collect() == []
+
+
+def test_a_last_run_without_changes_counts(spark, scratch):
+    runs = [(run, datetime(2024, 2, 9), "tester", "cron") for run in (77, 79, 80, 81)]
+    spark.createDataFrame(runs, SCRAPE_RUNS).write.parquet(f"{scratch}/scrape_runs.parquet")
+    assert [r["run_id"] for r in last_runs(spark, scratch).orderBy("run_id").collect()] == [79, 80]
