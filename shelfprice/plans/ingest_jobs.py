@@ -15,6 +15,7 @@ from shelfprice import schemas as S
 from shelfprice.operators import catalog as C
 from shelfprice.operators import changes as CH
 from shelfprice.operators import reports, shelf, timeline
+from shelfprice.plans.outputs import written
 from shelfprice.plans.store import Store
 from shelfprice.session import fresh_folder, named_folder
 from shelfprice.sources import cards, html_cards, tables
@@ -47,8 +48,9 @@ def card_observations(spark, folder):
     return cards.card_observations(_t(spark, folder, "card_texts"), _runs(spark, folder))
 
 
-def card_rejects(spark, folder):
-    return cards.card_rejects(_t(spark, folder, "card_texts"), _runs(spark, folder))
+def card_rejects(spark, folder, path=None):
+    """Card rows of committed runs whose texts cannot be read, written as a table."""
+    return written(cards.card_rejects(_t(spark, folder, "card_texts"), _runs(spark, folder)), "card_rejects", path)
 
 
 def uncommitted_runs(spark, folder):
@@ -95,8 +97,9 @@ def page_observations(spark, folder):
     return cards.observations_from(committed_page_cards(spark, folder))
 
 
-def page_rejects(spark, folder):
-    return cards.rejects_from(committed_page_cards(spark, folder))
+def page_rejects(spark, folder, path=None):
+    """Cards of committed page snapshots whose texts cannot be read, written as a table."""
+    return written(cards.rejects_from(committed_page_cards(spark, folder)), "page_rejects", path)
 
 
 # -- catalog and change capture -----------------------------------------------
@@ -232,7 +235,8 @@ def ingest_run(spark, folder, run_id: int = CAPTURE_RUN):
     store = imported_store(spark, folder)
     obs = card_observations(spark, folder).filter(F.col("run_id") == F.lit(run_id))
     markers = card_run_markers(spark, folder).filter(F.col("run_id") == F.lit(run_id))
-    return store.ingest_one(run_id, obs, card_rejects(spark, folder).filter(F.col("run_id") == F.lit(run_id)), markers)
+    rejects = cards.card_rejects(_t(spark, folder, "card_texts").filter(F.col("run_id") == F.lit(run_id)), markers)
+    return store.ingest_one(run_id, obs, rejects, markers)
 
 
 def ingest_card_runs(spark, folder):
@@ -311,12 +315,14 @@ def kpi_bands_current(spark, folder):
     return reports.kpi_bands(full_store(spark, folder).history())
 
 
-def daily_sale_trend(spark, folder):
-    return reports.daily_sale_share(full_store(spark, folder).history())
+def daily_sale_trend(spark, folder, path=None):
+    """Daily share of products on sale, written as a table for charts."""
+    return written(reports.daily_sale_share(full_store(spark, folder).history()), "daily_sale_trend", path)
 
 
-def price_chart_series(spark, folder):
-    return timeline.price_points(full_store(spark, folder).history(), CHART_AS_OF)
+def price_chart_series(spark, folder, path=None):
+    """Chart points of every product, written as a table."""
+    return written(timeline.price_points(full_store(spark, folder).history(), CHART_AS_OF), "price_chart_series", path)
 
 
 def best_time_to_buy(spark, folder):

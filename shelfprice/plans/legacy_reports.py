@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice.operators import per_run, reports, timeline
+from shelfprice.plans.outputs import written
 from shelfprice.sources import tables
 
 TIMELINE_AS_OF = "2024-02-15"
@@ -31,12 +32,18 @@ def legacy_runs(spark: SparkSession, folder: str, last: int = LAST_IMPORTED_RUN)
     return tables.read_scrape_runs(spark, folder).filter(F.col("run_id") <= F.lit(last))
 
 
-def read_legacy_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    return legacy_catalog(spark, folder)
+def read_legacy_catalog(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
+    """Valid catalog rows; the others are written as a table of their own."""
+    rows, rejects = tables.read_legacy_catalog(spark, folder)
+    written(rejects, "legacy_catalog_rejects", rejects_path)
+    return rows
 
 
-def read_legacy_history(spark: SparkSession, folder: str) -> DataFrame:
-    return legacy_history(spark, folder)
+def read_legacy_history(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
+    """Valid price rows; the others are written as a table of their own."""
+    rows, rejects = tables.read_legacy_history(spark, folder)
+    written(rejects, "legacy_history_rejects", rejects_path)
+    return rows
 
 
 def read_scrape_runs(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,26 +9,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice.operators import messages as MSG
 from shelfprice.operators import reports
 from shelfprice.plans import ingest_jobs, legacy_reports as L
-from shelfprice.session import fresh_folder
+from shelfprice.plans.outputs import written
 from shelfprice.sources import api, tables
 
 DIGEST_AS_OF = dt.datetime(2024, 2, 15, tzinfo=dt.timezone.utc)
 MAX_ITEMS = 100
 
 
-def _write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Writes a result table to a fresh folder under the work root and reads it back."""
-    path = fresh_folder(spark, name)
-    df.write.mode("error").parquet(path)
-    return spark.read.parquet(path)
-
-
 # -- API responses ------------------------------------------------------------
 def _responses(spark, folder):
     return tables.read_table(spark, folder, "api_responses")
@@ -42,12 +34,14 @@ def in_stock_products(spark, folder):
     return api.in_stock_products(api.extract_products(_responses(spark, folder)))
 
 
-def failed_responses(spark, folder):
-    return api.failed_responses(_responses(spark, folder))
+def failed_responses(spark, folder, path=None):
+    """Responses that did not succeed, written as a table."""
+    return written(api.failed_responses(_responses(spark, folder)), "failed_responses", path)
 
 
-def malformed_responses(spark, folder):
-    return api.malformed_responses(_responses(spark, folder))
+def malformed_responses(spark, folder, path=None):
+    """Successful responses without a readable product list, written as a table."""
+    return written(api.malformed_responses(_responses(spark, folder)), "malformed_responses", path)
 
 
 def restocked_products(spark, folder):
@@ -57,8 +51,8 @@ def restocked_products(spark, folder):
 def stock_lookup(spark, folder):
     """In-stock wanted products; failed and unreadable responses are written apart."""
     responses = _responses(spark, folder)
-    _write_table(spark, api.failed_responses(responses), "failed_responses")
-    _write_table(spark, api.malformed_responses(responses), "malformed_responses")
+    written(api.failed_responses(responses), "failed_responses")
+    written(api.malformed_responses(responses), "malformed_responses")
     return api.in_stock_products(api.extract_products(responses))
 
 
@@ -102,19 +96,19 @@ def _legacy(spark, folder):
 
 def build_digests(spark, folder):
     digests, _ = store_messages(spark, folder, *_legacy(spark, folder), DIGEST_AS_OF)
-    return _write_table(spark, digests, "outbox_digests")
+    return written(digests, "outbox_digests")
 
 
 def build_alerts(spark, folder):
     _, alerts = store_messages(spark, folder, *_legacy(spark, folder), DIGEST_AS_OF)
-    return _write_table(spark, alerts, "outbox_alerts")
+    return written(alerts, "outbox_alerts")
 
 
 def run_reports(spark, folder):
     """The report stage over the imported store, written to the outbox."""
     catalog, history, runs = _legacy(spark, folder)
     digests, alerts = store_messages(spark, folder, catalog, history, runs, DIGEST_AS_OF)
-    return _write_table(spark, MSG.outbox(digests, alerts), "outbox")
+    return written(MSG.outbox(digests, alerts), "outbox")
 
 
 def scrape_store_report(spark, folder):
@@ -126,4 +120,4 @@ def scrape_store_report(spark, folder):
     digests, alerts = _messages(
         spark, folder, store.catalog(), store.history(), runs.withColumnRenamed("observed_at", "started_at"), as_of
     )
-    return _write_table(spark, MSG.outbox(digests, alerts), "outbox")
+    return written(MSG.outbox(digests, alerts), "outbox")
