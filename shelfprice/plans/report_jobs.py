@@ -117,7 +117,7 @@ def scrape_store_report(spark, folder):
     runs = store.runs()
     as_of = runs.orderBy(F.col("run_id").desc()).select("observed_at").first()[0]
     as_of = as_of.replace(tzinfo=dt.timezone.utc) if as_of.tzinfo is None else as_of
-    digests, alerts = _messages(
+    digests, alerts = store_messages(
         spark, folder, store.catalog(), store.history(), runs.withColumnRenamed("observed_at", "started_at"), as_of
     )
     return written(MSG.outbox(digests, alerts), "outbox")

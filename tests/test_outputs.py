@@ -19,3 +19,12 @@ def test_invalid_catalog_rows_are_kept_apart(spark, scratch):
     spark.createDataFrame(rows, S.LEGACY_CATALOG).write.parquet(f"{scratch}/legacy_catalog.parquet")
     assert [r["name"] for r in L.read_legacy_catalog(spark, scratch, f"{scratch}/rejects").collect()] == ["Lamp"]
     assert sorted(r["product_id"] for r in spark.read.parquet(f"{scratch}/rejects").collect()) == ["8", "x7"]
+
+
+def test_full_store_report_writes_all_messages(spark, tiny_dir):
+    sent = RJ.scrape_store_report(spark, tiny_dir)
+    store = IJ.full_store(spark, tiny_dir)
+    hits = IJ.reports.watchlist_hits(store.catalog(), store.history(), spark.read.parquet(f"{tiny_dir}/watchlist.parquet"))
+    people = lambda df: sorted(r["subscriber_id"] for r in df.select("subscriber_id").collect())
+    assert people(sent.where("channel = 'email'")) == people(spark.read.parquet(f"{tiny_dir}/subscribers.parquet"))
+    assert people(sent.where("channel = 'sms'")) == people(hits.select("subscriber_id").distinct())
