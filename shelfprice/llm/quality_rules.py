@@ -2,10 +2,12 @@
 
 Measures are word length, symbols, repeated lines and repeated five-word windows.
 For every language and source, quantile sketches of each measure give an outer fence:
-the upper quartile plus ``reach`` times the distance between the quartiles, which
-counts as SPREAD at least.  Sketches of thin groups are merged into those of their language,
-and then of the corpus, until ``least_rows`` rows stand behind a limit.  All steps are
-DataFrame expressions.
+the upper quartile plus ``reach`` times the distance between the quartiles, or
+times that from the median to the ninth decile if this is wider, both in the group and
+in its whole language.  (Most texts have no symbols or repeats, so their quartiles are often equal.)  Sketches of thin
+groups are merged into those of their language, and then of the corpus, until ``least_rows``
+rows stand behind a limit.  Up to FEW symbols or repeats in a text are chance, whatever
+the limit.  All steps are DataFrame expressions.
 
 Cases: a null text has no words and fails.  Null languages and sources are groups
 of their own.  Repeated rows are measured each.
@@ -23,8 +25,11 @@ WINDOW = 5
 LEAST_WORDS = 10
 MOST_REPEATED = 20
 
-#: The least distance between quartiles that a limit is built on, by measure.
-SPREAD = {"word_length": 2.0, "symbol_share": 0.07, "repeated_line_share": 0.1, "repeated_word_share": 0.05}
+FEW = 2
+
+MEASURES = ["word_length", "symbol_share", "repeated_line_share", "repeated_word_share"]
+#: Counts up to which a text is within the limit of a measure; a repeated window covers its words twice.
+CHANCE = {"symbol_share": ("n_symbols", FEW), "repeated_line_share": ("n_dup_lines", FEW), "repeated_word_share": ("n_repeat_words", 2 * WINDOW * FEW)}
 
 
 def _sum(values: Column) -> Column:
@@ -60,7 +65,7 @@ def _shares(rows: DataFrame) -> DataFrame:
 
 def adaptive_limits(rows: DataFrame, reach: float = 3.0, least_rows: int = 200) -> DataFrame:
     """The most that each measure may be, by language and source."""
-    level = lambda keys, rows, merge: rows.groupBy(*keys).agg(*[merge(m).alias(m) for m in SPREAD], F.sum("n").alias("n"))
+    level = lambda keys, rows, merge: rows.groupBy(*keys).agg(*[merge(m).alias(m) for m in MEASURES], F.sum("n").alias("n"))
     own = level(["lang", "source"], rows.where("n_words > 0").withColumn("n", F.lit(1)), F.kll_sketch_agg_double)
     merged = lambda m: F.kll_merge_agg_double(m)
     lang, everything = level(["lang"], own, merged), level([], own, merged)
@@ -68,11 +73,13 @@ def adaptive_limits(rows: DataFrame, reach: float = 3.0, least_rows: int = 200)
     rows = own.join(rename(lang, "lang"), F.col("lang").eqNullSafe(F.col("lang_lang"))).join(rename(everything, "all"), F.lit(True))
 
     def limit(m: str) -> Column:
-        sketch = F.when(F.col("n") >= least_rows, F.col(m)).when(F.col("lang_n") >= least_rows, F.col(f"lang_{m}")).otherwise(F.col(f"all_{m}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return (high + reach * F.greatest(high - low, F.lit(SPREAD[m]))).alias(f"most_{m}")
+        wide = F.when(F.col("lang_n") >= least_rows, F.col(f"lang_{m}")).otherwise(F.col(f"all_{m}"))
+        near = F.when(F.col("n") >= least_rows, F.col(m)).otherwise(wide)
+        at = lambda sketch, q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
+        spread = F.greatest(at(near, 0.75) - at(near, 0.25), F.least(*[at(s, 0.9) - at(s, 0.5) for s in (near, wide)]))
+        return (at(near, 0.75) + reach * spread).alias(f"most_{m}")
 
-    return rows.select(F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), *[limit(m) for m in SPREAD])
+    return rows.select(F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), *[limit(m) for m in MEASURES])
 
 
 def judge_quality(docs: DataFrame, reach: float = 3.0, least_rows: int = 200) -> DataFrame:
@@ -82,8 +89,9 @@ def judge_quality(docs: DataFrame, reach: float = 3.0, least_rows: int = 200) ->
     rows = rows.join(limits, F.col("lang").eqNullSafe(F.col("limit_lang")) & F.col("source").eqNullSafe(F.col("limit_source")), "left")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     within = F.lit(True)
-    for m in SPREAD:
-        within = within & F.coalesce(F.col(m) <= F.col(f"most_{m}"), F.lit(True))
+    for m in MEASURES:
+        count, few = CHANCE.get(m, ("n_words", 0))
+        within = within & (F.coalesce(F.col(m) <= F.col(f"most_{m}"), F.lit(True)) | (F.col(count) <= few))
     counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return rows.select(*counts, failed.alias("base_failed"), (~failed & within).alias("kept"))
 

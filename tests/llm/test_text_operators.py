@@ -120,6 +120,15 @@ def test_symbol_limits_follow_the_group(spark):
     assert not kept[1000] and all(v for k, v in kept.items() if k != 1000)
 
 
+def test_table_debris_fails_beside_clean_text(spark):
+    clean = [(i, prose(i, 60), "en", "web") for i in range(300)]
+    # Made up for the test: bars between words are about a tenth of all characters; one bar alone is no table.
+    debris = [(1000 + i, " | ".join(prose(i, 60, "abcdefghijkl").split()[k] + "abcd" * (k % 2) for k in range(60)), "en", "web") for i in range(15)]
+    rows = [*clean, *debris, (2000, prose(2000, 60) + " | end", "en", "web")]
+    kept = {r["doc_id"]: r["kept"] for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert {k for k, v in kept.items() if not v} == {i for i, *_ in debris}
+
+
 def test_personal_data(spark):
     # Made up for the test: reserved domains, test card numbers and unused phone numbers.
     texts = {
