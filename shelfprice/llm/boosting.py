@@ -68,7 +68,10 @@ def tree_value(tree: Tree, features: tuple[bool, ...]) -> float:
 
 
 def model_score(start: float, model: list[Tree], features: tuple[bool, ...]) -> float:
-    return start + sum(tree_value(t, features) for t in model)
+    """Added up tree by tree, as ``score_column`` does, so that equal rows reach a threshold in both."""
+    for tree in model:
+        start += tree_value(tree, features)
+    return start
 
 
 def score_column(start: float, model: list[Tree], features: list[Column]) -> Column:

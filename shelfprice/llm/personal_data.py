@@ -4,10 +4,13 @@ Strict patterns with their checks (number range, card checksum, count of digits)
 give the base spans, which are always reported.  Wider patterns propose more:
 addresses written out with "at" and "dot", phone numbers without a country code,
 numbers that fail a check.  Boosted trees judge these by format and by the text
-around them.  They learn from all candidates of the corpus, a candidate being
-positive where it overlaps a base span.  A proposal is added if its score
-reaches the threshold at which ``precision`` of the candidates in other documents, which the trees haven't
-seen, are positive.  All steps are DataFrame expressions.
+around them.  They learn from strict matches, which are positive if they overlap a base
+span, and for the wider forms from examples with a known answer: base spans rewritten
+in these forms, in their own surroundings, are positive; matches that can't be right (part of a longer
+number, or two sentences) are negative.  A proposal is added if its score reaches the threshold at which
+``precision`` of such examples in other documents, which the trees haven't seen, are
+positive.  Strict and wider forms have thresholds of their own; a wider form with under
+``least_rows`` examples takes that of all wider forms.  All steps are DataFrame expressions.
 
 Positions count code points; ends are exclusive.  Cases: a null text is empty.
 A text without a span has counts of 0 and an empty list.  Repeated rows
@@ -55,7 +58,7 @@ def _found(text: Column, kind: str, strict: bool) -> Column:
     """Matches of a pattern, each with the text between it and the one before."""
     pattern = (STRICT if strict else WIDE)[kind]
     gaps = F.split(text, pattern, -1)
-    match = lambda m, i: F.struct(F.lit(kind).alias("kind"), F.lit(strict).alias("strict"), i.alias("i"), m.alias("value"), F.get(gaps, i).alias("gap"), F.substring(F.get(gaps, i + 1), 1, 1).alias("after"))
+    match = lambda m, i: F.struct(F.lit(kind).alias("kind"), F.lit(strict).alias("strict"), i.alias("i"), m.alias("value"), F.get(gaps, i).alias("gap"), F.substring(F.get(gaps, i + 1), 1, 2).alias("after"))
     return F.when(text.rlike(NEEDS[strict, kind]), F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), match))
 
 
@@ -81,12 +84,31 @@ def _valid(kind: Column, value: Column) -> Column:
         .otherwise(True))
 
 
+def _sound() -> Column:
+    """Whether a match passes its check and, in a wider form, is neither part of a longer number nor two sentences."""
+    longer = (F.col("before").rlike(r"[0-9][ .-]?$") & ~F.col("before").rlike(r"(?:^|[^0-9])1[ .-]$")) | F.col("after").rlike(r"^[.-]?[0-9]")
+    wrong = F.when(F.col("kind") == "phone", longer).otherwise(F.col("value").rlike(r"\. "))
+    return _valid(F.col("kind"), F.col("value")) & (F.col("strict") | ~wrong)
+
+
+def _rewritten(rows: DataFrame) -> DataFrame:
+    """Base e-mail addresses and phone numbers as they would stand in a wider form."""
+    email = F.regexp_replace(F.regexp_replace("value", "@", " (at) "), r"\.", " (dot) ")
+    phone = F.regexp_replace(_digits(F.col("value")), "^[0-9]*([0-9]{3})([0-9]{3})([0-9]{4})$", "$1 $2 $3")
+    rows = rows.where("base and kind in ('email', 'phone')").withColumn("value", F.when(F.col("kind") == "email", email).otherwise(phone))
+    return rows.withColumn("strict", F.lit(False)).withColumn("sound", F.lit(True)).withColumn("features", _feature_array())
+
+
+def _feature_array() -> Column:
+    return F.array(*[F.coalesce(x, F.lit(False)) for x in _features()])
+
+
 def _features() -> list[Column]:
     value, kind = F.col("value"), F.col("kind")
     n = F.length(_digits(value))
     return [
         kind == "email", kind == "ip", kind == "card", F.col("strict"), value.contains("@"), value.contains("+"), value.rlike(r"[\x20()-]"), n.between(8, 15), n.between(16, 19),
-        _valid(kind, value), F.col("before").rlike(ASKS_FOR), F.col("before").rlike(r"(?:^|\s)$"), F.col("after").rlike(r"^(?:$|[\s.,;:!?)])")]
+        F.col("sound"), F.col("before").rlike(ASKS_FOR), F.col("before").rlike(r"(?:^|\s)$"), F.col("after").rlike(r"^(?:$|[\s.,;:!?)])")]
 
 
 def _candidates(found: DataFrame) -> DataFrame:
@@ -104,16 +126,19 @@ def _candidates(found: DataFrame) -> DataFrame:
         return F.coalesce(before > F.col("start"), F.lit(False)) | F.coalesce(after < F.col("end"), F.lit(False))
 
     rows = rows.withColumn("covered", overlaps_base("row_key")).withColumn("positive", F.col("base") | overlaps_base("row_key", "kind"))
-    return rows.withColumn("features", F.array(*[F.coalesce(x, F.lit(False)) for x in _features()]))
+    return rows.withColumn("sound", _sound()).withColumn("features", _feature_array())
 
 
-def _train(rows: DataFrame, precision: float, least_rows: int) -> tuple[float, list, dict[str, float]]:
-    """The trees, fitted on two thirds of the documents, and a threshold for each kind from the others."""
+def _train(rows: DataFrame, precision: float, least_rows: int) -> tuple[float, list, dict[tuple[bool, str], float]]:
+    """The trees, fitted on two thirds of the documents, and a threshold for each form and kind from the others."""
     fold = (F.pmod(F.xxhash64("row_key"), F.lit(3)) == 0).alias("calibrates")
-    seen = rows.groupBy(fold, "kind", "features").agg(F.count("*").alias("n"), F.sum(F.col("positive").cast("long")).alias("p")).collect()
+    known = rows.where("strict or not (sound or covered)").unionByName(_rewritten(rows))
+    seen = known.groupBy(fold, "strict", "kind", "features").agg(F.count("*").alias("n"), F.sum(F.col("positive").cast("long")).alias("p")).collect()
     start, model = fit([Pattern(tuple(r["features"]), r["n"], r["p"]) for r in seen if not r["calibrates"]])
-    scored = {k: [(model_score(start, model, tuple(r["features"])), r["n"], r["p"]) for r in seen if r["calibrates"] and r["kind"] == k] for k in KINDS}
-    return start, model, {k: calibrated_threshold(rows, precision, least_rows) for k, rows in scored.items()}
+    scored = {form: [(model_score(start, model, tuple(r["features"])), r["n"], r["p"]) for r in seen if r["calibrates"] and (r["strict"], r["kind"]) == form] for form in NEEDS}
+    wider = [x for (strict, _), examples in scored.items() if not strict for x in examples]
+    enough = lambda form: form[0] or sum(n for _, n, _ in scored[form]) >= least_rows
+    return start, model, {form: calibrated_threshold(scored[form] if enough(form) else wider, precision, least_rows) for form in NEEDS}
 
 
 def _listed(spans: Column) -> Column:
@@ -132,9 +157,9 @@ def find_personal_data(docs: DataFrame, precision: float = 0.95, least_rows: int
     rows = scratch.save(_candidates(docs), "candidates")
     start, model, thresholds = _train(rows, precision, least_rows)
 
-    least = F.create_map(*[F.lit(x) for k in KINDS for x in (k, thresholds[k])])
+    least = F.coalesce(*[F.when((F.col("strict") == strict) & (F.col("kind") == kind), F.lit(x)) for (strict, kind), x in thresholds.items()])
     score = score_column(start, model, [F.get("features", F.lit(i)) for i in range(len(_features()))])
-    added = rows.where("not base and not covered").where(score >= least[F.col("kind")])
+    added = rows.where("not base and not covered").where(score >= least)
     earlier = Window.partitionBy("row_key").orderBy("start", F.desc("end"), "kind", "strict").rowsBetween(Window.unboundedPreceding, -1)
     added = added.withColumn("taken", F.max("end").over(earlier)).where("taken is null or taken <= start").drop("taken")
 

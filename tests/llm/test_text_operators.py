@@ -147,6 +147,19 @@ def test_personal_data(spark):
     assert {r["doc_id"]: r["t"] for r in clean.collect()} == {2: "at [ip], not 10.0.0.256 or 1.2.3", 3: "card [card] not 4111 1111 1111 1112"}
 
 
+def test_common_forms_of_personal_data_are_found(spark):
+    # Made up for the test: reserved domains and unused phone numbers.
+    asks = ["call ", "phone: ", "reach us: ", "write to "]
+    texts = [f"{asks[i % 4]}+1 555 010 {1000 + i} or {asks[i // 4 % 4]}u{i}@site.example.org now" for i in range(150)]
+    texts += [f"{asks[i % 4]}555-010-{2000 + i} now" for i in range(100)] + [f"{asks[i % 4]}name{i} (at) site (dot) org now" for i in range(100)]
+    texts += [t for i in range(30) for t in (f"part 12 555 010 {3000 + i} 77", f"lunch{i} (at) noon. Then home")]
+    found = {r["doc_id"]: r["spans"] for r in find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i in range(150, 350):
+        start, kind = len(asks[(i - 150) % 4]), "phone" if i < 250 else "email"
+        assert found[i] == f"{kind}:{start}:{len(texts[i]) - 4}"
+    assert not any(found[i] for i in range(350, 410))
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([("1", prose(1, 12))], "item_id string, text string")
