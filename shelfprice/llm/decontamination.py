@@ -14,7 +14,8 @@ is one more step over the same rows.  Documents are never shuffled.
 
 Cases: a null text has no words.  A benchmark item of fewer than ``window``
 words, but not none, is matched as one window of its own length.  Repeated
-document rows are judged one by one; repeated items count once by their id.
+document rows are judged one by one; repeated items count once by their id.  An
+item without an id is searched like any other, but isn't among the counted items.
 """
 
 from __future__ import annotations
@@ -155,7 +156,7 @@ def _search(block: Block, last: bool):
                 bits = pa.array([np.packbits(x).tobytes() if x.any() else None for x in flags], pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text"), bits, found], ["doc_id", "text", "hits", "matches"])
                 continue
-            items = [sorted({m["item_id"] for m in ms}) for ms in matches]
+            items = [sorted({m["item_id"] for m in ms} - {None}) for ms in matches]
             n_hit = np.array([x.sum() for x in flags], np.int64)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(words.counts.astype(np.int64)), pa.array(n_hit), pa.array([len(x) for x in items], pa.int64()),
@@ -169,7 +170,7 @@ def _search(block: Block, last: bool):
 def benchmark_blocks(items: DataFrame, window: int, block_bytes: int) -> Iterator[Block]:
     """Indexes of the benchmark, each over at most about ``block_bytes`` of text (or one longer item)."""
     small_batches(items.sparkSession)
-    items = items.select(F.col("item_id").cast("string").alias("item_id"), "text").where("item_id is not null and text is not null").distinct()
+    items = items.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null").distinct()
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     n = size // block_bytes + 1
     for k in range(n):

@@ -93,6 +93,13 @@ def test_benchmark_passages_are_found(spark, docs):
     assert drop_contaminated(docs, items.limit(0)).count() == docs.count()
 
 
+def test_benchmark_items_without_an_id_count_as_hits(spark, docs):
+    items = spark.createDataFrame([(None, " ".join(prose(2, 50).split()[10:30]))], "item_id string, text string")
+    found = {r["doc_id"]: r for r in find_benchmark_text(docs, items).collect()}
+    assert (found[9]["n_hit"], found[9]["contaminated"], found[9]["n_items"]) == (20, True, 0)
+    assert drop_contaminated(docs, items).count() == docs.count() - 3
+
+
 def test_later_copies_of_three_lines_go(docs, rows):
     found = {r["doc_id"]: r for r in repeated_lines(docs).collect()}
     assert found[12]["n_removed"] == 0 and (found[13]["n_lines"], found[13]["n_removed"]) == (8, 6)
