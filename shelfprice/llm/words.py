@@ -133,3 +133,17 @@ def windows(hashes: np.ndarray, n: int, base: int = 0xD6E8FEB86659FD93) -> np.nd
             step = step * np.uint64(factor) + np.roll(step, -width)
             width, factor = 2 * width, factor * factor % 2**64
     return mix(out)
+
+
+def join_words(words: Words, keep: np.ndarray | None = None) -> pa.Array:
+    """Per text its words, or those to ``keep``, joined by single spaces."""
+    chosen = np.arange(len(words.hashes)) if keep is None else np.flatnonzero(keep)
+    size = words.end[chosen] - words.start[chosen] + 1
+    at = np.append(0, np.cumsum(size))
+    out = words.data[np.minimum(np.arange(at[-1]) + np.repeat(words.start[chosen] - at[:-1], size), max(len(words.data) - 1, 0))]
+    out[at[1:] - 1] = 32
+    edges = at[np.searchsorted(chosen, words.first)]
+    last = edges[1:][edges[1:] > edges[:-1]] - 1  # no space after the last word of a text
+    offsets = edges - np.searchsorted(last, edges)
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(np.delete(out, last))]
+    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers).cast(pa.string())
