@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfprice.functions.order import ord_asc
+from shelfprice.functions.order import ORD
 from shelfprice.functions.sequence import with_previous
+from shelfprice.operators.catalog import name_id
 
 HISTORY_COLS = ["product_id", "run_id", "observed_at", "page_id", "position", "price", "sale_price"]
 
@@ -24,42 +25,65 @@ def _differs(a: str, b: str) -> F.Column:
     return ~F.col(a).eqNullSafe(F.col(b))
 
 
-def capture(stored: DataFrame, resolved: DataFrame, segmented: bool = True) -> DataFrame:
+def _reason(is_new: F.Column) -> F.Column:
+    """Why a row is stored, from its neighbour columns; NULL if it isn't."""
+    return (
+        F.when(~F.col("_has_prev") & is_new, F.lit("new"))
+        .when(~F.col("_has_prev"), F.lit("backfill"))
+        .when(_differs("price", "_prev_price") | _differs("sale_price", "_prev_sale_price"), F.lit("changed"))
+    )
+
+
+def next_to(stored: DataFrame, observed: DataFrame) -> DataFrame:
+    """The stored rows that can come right before an observation of their product.
+
+    These are the last one before the product's first observation, and those between
+    its first and last.  One aggregation, combined before its shuffle, finds both:
+    earlier rows of a product share a group, of which the last row is left.
+    """
+    row = F.struct(*ORD)
+    span = observed.groupBy("product_id").agg(F.min(row).alias("_from"), F.max(row).alias("_to"))
+    rows = stored.select("product_id", row.alias("_row")).join(span, "product_id").where("_row <= _to")
+    near = rows.groupBy("product_id", F.when(F.col("_row") >= F.col("_from"), F.col("_row")).alias("_place")).agg(F.max("_row").alias("_row"))
+    return near.select("product_id", *[F.col("_row")[c].alias(c) for c in HISTORY_COLS[1:]])
+
+
+def capture(stored: DataFrame, resolved: DataFrame) -> DataFrame:
     """Observations to store, with reason 'new', 'backfill' or 'changed'.
 
     ``stored`` holds history rows; ``resolved`` holds observations with
-    ``product_id`` and ``is_new``.  Stored rows only serve as previous rows;
-    only products that appear among the observations are read from them.
-    ``segmented=False`` uses one window per product, for a single run
-    against a latest-price snapshot, where a product holds at most one
-    stored row plus its tiles of that run.
+    ``product_id`` and ``is_new``.  Stored rows only serve as previous rows,
+    and only those next to an observation are ordered with it.
     """
     observed = resolved.select(*HISTORY_COLS, "is_new")
-    relevant = stored.select(*HISTORY_COLS).join(observed.select("product_id").distinct(), "product_id", "left_semi")
-    both = relevant.withColumn("is_new", F.lit(None).cast("boolean")).withColumn("_obs", F.lit(False)).unionByName(
+    both = next_to(stored, observed).withColumn("is_new", F.lit(None).cast("boolean")).withColumn("_obs", F.lit(False)).unionByName(
         observed.withColumn("_obs", F.lit(True))
     )
-    if segmented:
-        scanned = with_previous(both, "product_id", ["price", "sale_price"])
-    else:
-        w = Window.partitionBy("product_id").orderBy(*ord_asc())
-        scanned = both.withColumns(
-            {
-                "_has_prev": F.row_number().over(w) > 1,
-                "_prev_price": F.lag("price").over(w),
-                "_prev_sale_price": F.lag("sale_price").over(w),
-            }
-        )
-    reason = (
-        F.when(~F.col("_has_prev") & F.col("is_new"), F.lit("new"))
-        .when(~F.col("_has_prev"), F.lit("backfill"))
-        .when(_differs("price", "_prev_price") | _differs("sale_price", "_prev_sale_price"), F.lit("changed"))
+    scanned = with_previous(both, "product_id", ["price", "sale_price"])
+    kept = scanned.filter(F.col("_obs")).withColumn("reason", _reason(F.col("is_new"))).filter(F.col("reason").isNotNull())
+    return kept.select(*HISTORY_COLS, "reason")
+
+
+def capture_run(products: DataFrame, observations: DataFrame) -> DataFrame:
+    """What one run's observations add to a store, given its current products.
+
+    ``products`` has one row per name, with the latest stored price row.  Returns
+    the rows to store, with their reason; a new product's first row also has
+    ``product`` (name, category, link), as they were at first sight.
+    """
+    row, known = F.struct(*ORD), products.select(
+        F.col("name").alias("_name"), F.col("product_id").alias("_id"), F.when(F.col("observed_at").isNotNull(), F.struct(*ORD)).alias("_latest")
     )
-    return (
-        scanned.filter(F.col("_obs"))
-        .withColumn("reason", reason)
-        .filter(F.col("reason").isNotNull())
-        .select(*HISTORY_COLS, "reason")
+    rows = observations.withColumn("_row", row).join(known, F.col("name") == F.col("_name"), "left")
+    of_name = Window.partitionBy("name")
+    before = F.greatest(F.lag("_row").over(of_name.orderBy("_row")), F.when(F.col("_latest") < F.col("_row"), F.col("_latest")))
+    first = F.min(F.struct("observed_at", "run_id", "page_id", "position", "category", "link")).over(of_name)
+    rows = rows.withColumns({"_before": before, "_first": first}).withColumns(
+        {"_has_prev": F.col("_before").isNotNull(), "_prev_price": F.col("_before.price"), "_prev_sale_price": F.col("_before.sale_price")}
+    )
+    rows = rows.withColumn("reason", _reason(F.col("_id").isNull())).filter(F.col("reason").isNotNull())
+    return rows.withColumn("product_id", F.coalesce("_id", name_id(F.col("name")))).select(
+        *HISTORY_COLS, "reason", F.when(F.col("reason") == "new", F.struct("name", "_first.category", "_first.link")).alias("product")
     )
 
 

@@ -201,7 +201,7 @@ def full_store(spark: SparkSession, folder: str) -> Store:
     An existing store is opened and only runs it lacks are ingested, so a build
     that was interrupted goes on with the first stage that isn't committed.
     """
-    store = _named_store(spark, folder, "store", STORE_INPUTS)
+    store = _named_store(spark, folder, "price-store", STORE_INPUTS)
     latest = store.latest_run()
     if latest is None:
         import_into(store, spark, folder)
@@ -213,7 +213,7 @@ def full_store(spark: SparkSession, folder: str) -> Store:
 
 def monitor_store(spark: SparkSession, folder: str) -> Store:
     """The store that the scheduled job keeps, filled with the imported log and the card runs when first opened."""
-    store = _named_store(spark, folder, "monitor", [*STORE_INPUTS, "watchlist", "subscribers"])
+    store = _named_store(spark, folder, "monitor-store", [*STORE_INPUTS, "watchlist", "subscribers"])
     if store.latest_run() is None:
         import_into(store, spark, folder)
     ingest_cards_into(store, spark, folder)
@@ -263,6 +263,11 @@ def latest_snapshot_upsert(spark, folder):
     return full_store(spark, folder).snapshot()
 
 
+def _marker(spark, row, schema) -> DataFrame:
+    """One run's marker as literals, which Spark plans without a task for Python rows."""
+    return spark.range(0, 1, 1, 1).select(*[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in schema])
+
+
 def ingest_run_sequence(spark, folder, store: Store | None = None, stop_after: int | None = None):
     """Ingests committed card runs one at a time in run order, each against the store the previous left.
 
@@ -288,7 +293,7 @@ def ingest_run_sequence(spark, folder, store: Store | None = None, stop_after: i
     for row in todo:
         of_run = F.col("run_id") == F.lit(row["run_id"])
         store.ingest_one(
-            row["run_id"], obs_table.filter(of_run), rej_table.filter(of_run), spark.createDataFrame([row], markers.schema), staged=True
+            row["run_id"], obs_table.filter(of_run), rej_table.filter(of_run), _marker(spark, row, markers.schema), staged=True
         )
     return store.history().filter(F.col("reason") != "imported").select(*CH.HISTORY_COLS, "reason")
 

@@ -1,55 +1,65 @@
-"""The price store on Parquet: catalog, change-only history, raw observations,
-rejects, latest-price snapshot and run markers.
+"""The price store on Parquet: change-only history, current products, raw observations,
+rejects, messages and run markers.
 
 Layout under one root folder (a shared file system path on a cluster)::
 
-    catalog/first_run_id=N/      products, appended when first seen
     history/run_id=N/            stored price rows with the reason they were kept
+    products/run=N/bucket=B/     catalog and latest price rows of a bucket of products, as run N left them
     observations/run_id=N/       clean observations of each ingested run
     rejects/run_id=N/            card rows whose texts could not be parsed
     outbox/run_id=N/             messages written for the store as it stood after run N
     history_rejects/             imported log rows with unknown product ids
-    snapshot/as_of_run=N/        latest row per product after run N
     card_counts/run_id=N/        cards found per page (page-snapshot runs)
-    imports/run_id=N/            the last run of the imported log
-    runs/upto=N/                 one file for each ingest: the markers of its runs, N the newest
-
-Every table is partitioned by run and written with dynamic partition
-overwrite, so re-running a run rewrites its own partitions only.  The
-markers of an ingest are one file, written last: either all of its runs
-are committed or none, and readers see only rows of committed runs.  Runs not newer than the store's
-latest run are refused, so a replay writes nothing.
+    commits/N.json               one file for each ingest: the markers of its runs, N the newest, and the
+                                 manifest: for every bucket of products the run that wrote it last
+
+Re-running a run rewrites its own folders only.  An ingest's commit file appears
+last and at once: either all of its runs are committed or none, and readers see
+only rows of committed runs.  Runs not newer than the store's latest run are
+refused, so a replay writes nothing.
+
+A run is ingested against the current products alone.  The manifest names their files,
+so the work doesn't grow with the number of earlier runs, and only buckets with a
+changed product are written again.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from shelfprice import schemas as S
+from shelfprice.functions.order import ORD
 from shelfprice.operators import catalog as C
 from shelfprice.operators import changes as CH
-from shelfprice.operators.reports import latest_prices
-from shelfprice.sources.paths import names_in, partition_values
+from shelfprice.sources.paths import names_in, publish_text, read_text
 
 HISTORY_COLS = CH.HISTORY_COLS
-CATALOG_SCHEMA = S.LEGACY_CATALOG
 CHANGE_COLS = HISTORY_COLS + ["reason"]
 MARKER_COLS = ["run_id", "observed_at", "username", "execution_context"]
 SEEN = StructType([f for f in S.OBSERVATIONS if f.name in ("run_id", "name")])
 OUTBOX = StructType([S.OBSERVATIONS["run_id"], *S.OUTBOX])
+WRITTEN = StructType([*S.CHANGES]).add("product", StructType([f for f in S.LEGACY_CATALOG if f.name in ("name", "category", "link")]))
+COMMIT = StructType([StructField("runs", ArrayType(S.RUNS))])
+BUCKETS = 8
 
 
 class Store:
-    """A store rooted at one folder."""
+    """A store rooted at one folder.
+
+    ``buckets`` is how many parts a new store deals its products into; choose it so that
+    one part fits in a task.  An existing store keeps its own number.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
         self.spark = spark
         self.root = root
+        self.buckets = buckets
 
     def path(self, table: str) -> str:
         return os.path.join(self.root, table)
@@ -75,20 +85,22 @@ class Store:
 
     # -- committed views -------------------------------------------------
     def runs(self) -> DataFrame:
-        return self.read("runs", S.RUNS).select(*MARKER_COLS)
+        """Markers of committed runs."""
+        commits = self.spark.read.schema(COMMIT).json(self.path("commits"))
+        return commits.select(F.inline("runs")).select(*MARKER_COLS)
 
     def latest_run(self) -> int | None:
-        """The newest committed run: the highest marker partition whose write completed.
+        """The newest committed run, read from the names of the commit files without a Spark job."""
+        return max((int(n.removesuffix(".json")) for n in names_in(self.spark, self.path("commits")) if not n.startswith(".")), default=None)
 
-        Read from the marker folder names, so it needs no Spark job.  A
-        folder still holding ``_temporary`` or no data file is a write in
-        progress and does not count.
-        """
-        return max(partition_values(self.spark, self.path("runs"), "upto"), default=None)
+    def _commit(self, markers: DataFrame, upto: int, files: dict[int, int]) -> None:
+        """Makes runs visible, all at once, with the manifest of current product files."""
+        lines = [r[0] for r in markers.select(F.to_json(F.struct(*MARKER_COLS))).collect()]
+        commit = {"buckets": self.buckets, "products": files, "runs": [json.loads(line) for line in lines]}
+        publish_text(self.spark, self._commit_file(upto), json.dumps(commit))
 
-    def _commit(self, markers: DataFrame, upto: int) -> None:
-        """Makes runs visible, all at once: their markers are a single file, which appears by one rename."""
-        markers.select(*MARKER_COLS).coalesce(1).write.mode("overwrite").parquet(self.partition_path("runs", "upto", upto))
+    def _commit_file(self, run: int) -> str:
+        return os.path.join(self.path("commits"), f"{run}.json")
 
     def history(self) -> DataFrame:
         """Stored price rows of committed runs, with the reason each was kept."""
@@ -108,24 +120,30 @@ class Store:
         """Messages of committed runs."""
         return self._of_committed_runs("outbox", OUTBOX)
 
-    def catalog(self) -> DataFrame:
-        """Imported products, and those first seen in a committed run.
+    def manifest(self, run: int | None = None) -> dict[int, int]:
+        """For every bucket of products the run that wrote it last, as of a committed run (default: the latest)."""
+        run = self.latest_run() if run is None else run
+        if run is None:
+            return {}
+        commit = json.loads(read_text(self.spark, self._commit_file(run)))
+        self.buckets = commit["buckets"]
+        return {int(bucket): wrote for bucket, wrote in commit["products"].items()}
 
-        Products that a run wrote before it failed stay hidden, whichever runs
-        follow; they are written again with the run that commits them.
-        """
-        cat = self.read("catalog", CATALOG_SCHEMA)
-        if not self.exists("runs"):
-            return cat.limit(0).select(*C.CATALOG_COLS)
-        imported = max(partition_values(self.spark, self.path("imports"), "run_id"), default=0)
-        runs = self.runs().select(F.col("run_id").alias("first_run_id"))
-        later = cat.filter(F.col("first_run_id") > F.lit(imported)).join(runs, "first_run_id", "left_semi")
-        return cat.filter(F.col("first_run_id") <= F.lit(imported)).unionByName(later).select(*C.CATALOG_COLS)
+    def _products_in(self, files: dict[int, int]) -> DataFrame:
+        paths = [os.path.join(self.path("products"), f"run={wrote}", f"bucket={bucket}") for bucket, wrote in files.items()]
+        return self.spark.read.schema(S.PRODUCTS).parquet(*paths) if paths else self.spark.createDataFrame([], S.PRODUCTS)
+
+    def products(self) -> DataFrame:
+        """Every product with its latest stored price row, as of the latest committed run."""
+        return self._products_in(self.manifest())
+
+    def catalog(self) -> DataFrame:
+        """Imported products, and those first seen in a committed run."""
+        return self.products().select(*C.CATALOG_COLS)
 
     def snapshot(self) -> DataFrame:
         """Latest stored row per product as of the latest committed run."""
-        run = self.latest_run()
-        return self.spark.read.parquet(os.path.join(self.path("snapshot"), f"as_of_run={run}"))
+        return self.products().where("observed_at is not null").select(*HISTORY_COLS)
 
     # -- writes ----------------------------------------------------------
     def import_legacy(self, legacy_catalog: DataFrame, legacy_history: DataFrame, runs: DataFrame) -> None:
@@ -134,16 +152,14 @@ class Store:
         canonical = C.canonical_ids(legacy_catalog)
         rows, unknown = CH.import_history(legacy_history, legacy_catalog, canonical)
         rows = rows.withColumn("reason", F.lit("imported"))
-        self._write(products.select(*C.CATALOG_COLS), "catalog", "first_run_id")
         self._write(rows.select(*CHANGE_COLS), "history", "run_id")
         self._write(unknown, "history_rejects", None)
         last = legacy_history.agg(F.max("run_id")).first()[0]
-        self._write_snapshot(self.read("history", S.CHANGES).select(*HISTORY_COLS), last)
+        files = self._update_products({}, products, self.read("history", S.CHANGES), last)
         markers = runs.filter(F.col("run_id") <= F.lit(last)).select(
             "run_id", F.col("started_at").alias("observed_at"), "username", "execution_context"
         )
-        self._write_partition(self.spark.range(1).withColumn("run_id", F.lit(last)), "imports", "run_id", last)
-        self._commit(markers, last)
+        self._commit(markers, last, files)
 
     def partition_path(self, table: str, column: str, value: int) -> str:
         return os.path.join(self.path(table), f"{column}={value}")
@@ -178,35 +194,47 @@ class Store:
         latest = self.latest_run()
         if latest is not None and run_id <= latest:
             return self.spark.createDataFrame([], S.CHANGES)
-        catalog = self.catalog()
-        resolved = C.resolve_products(observations, catalog.select("product_id", "name"))
-        previous = self.snapshot()
-        changes = CH.capture(previous, resolved, segmented=False)
-        self._write_partition(changes.select(*CHANGE_COLS), "history", "run_id", run_id)
-        fresh = C.new_products(observations, catalog.select("name"))
-        self._write_partition(fresh.select(*C.CATALOG_COLS), "catalog", "first_run_id", run_id)
+        files = self.manifest(latest)
+        products = self._products_in(files)
+        self._write_partition(CH.capture_run(products, observations), "history", "run_id", run_id)
         if not staged:
             self._write_partition(observations, "observations", "run_id", run_id)
             if rejects is not None:
                 self._write_partition(rejects, "rejects", "run_id", run_id)
-        written = self.spark.read.parquet(self.partition_path("history", "run_id", run_id)).withColumn(
+        written = self.spark.read.schema(WRITTEN).parquet(self.partition_path("history", "run_id", run_id)).withColumn(
             "run_id", F.lit(run_id).cast("bigint")
         )
-        self._write_snapshot(previous.unionByName(written.select(*HISTORY_COLS)), run_id)
+        fresh = written.where("reason = 'new'").select("product_id", "product.*", F.col("run_id").alias("first_run_id"))
+        files = self._update_products(files, fresh, written, run_id)
         if messages is not None:
-            added = self.read("catalog", CATALOG_SCHEMA).filter(F.col("first_run_id") == F.lit(run_id))
             sent = messages(
-                catalog.unionByName(added.select(*C.CATALOG_COLS)),
+                products.select(*C.CATALOG_COLS).unionByName(fresh),
                 self.history().unionByName(written.select(*CHANGE_COLS)),
                 self.runs().unionByName(marker.select(*MARKER_COLS)),
             )
             self._write_partition(sent, "outbox", "run_id", run_id)
-        self._commit(marker, run_id)
+        self._commit(marker, run_id, files)
         return written.select(*CHANGE_COLS)
 
-    def _write_snapshot(self, rows: DataFrame, run: int) -> None:
-        path = os.path.join(self.path("snapshot"), f"as_of_run={run}")
-        latest_prices(rows).write.mode("overwrite").parquet(path)
+    def _update_products(self, files: dict[int, int], fresh: DataFrame, changes: DataFrame, run: int) -> dict[int, int]:
+        """Merges new products and stored price rows into their buckets; returns the manifest after ``run``.
+
+        ``files`` is the manifest before.  Buckets without a change keep their files.
+        """
+        bucket = F.pmod(F.xxhash64("product_id"), F.lit(self.buckets)).cast("int").alias("bucket")
+        # At most one row for each bucket comes to the driver.
+        touched = {r[0] for r in fresh.select(bucket).union(changes.select(bucket)).distinct().collect()}
+        prior = self._products_in({b: wrote for b, wrote in files.items() if b in touched})
+        rows = prior.unionByName(fresh.select(*C.CATALOG_COLS), True).unionByName(changes.select(*HISTORY_COLS), True)
+        product = F.struct("name", "category", "link", "first_run_id")
+        # A task for each bucket: AQE leaves a stated number of partitions alone.
+        merged = rows.select("*", bucket).repartition(max(len(touched), 1), "bucket").groupBy("bucket", "product_id").agg(
+            F.max(F.when(F.col("first_run_id").isNotNull(), product)).alias("_product"),
+            F.max(F.when(F.col("observed_at").isNotNull(), F.struct(*ORD))).alias("_latest"),
+        )
+        path = os.path.join(self.path("products"), f"run={run}")
+        merged.select("bucket", "product_id", "_product.*", "_latest.*").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        return files | {b: run for b in touched}
 
     def ingest(
         self,
@@ -235,7 +263,8 @@ class Store:
         obs = self.read("observations", S.OBSERVATIONS).filter(keep)
         if rejects is not None:
             self._write(rejects.filter(keep), "rejects", "run_id")
-        catalog = self.catalog()
+        files = self.manifest(latest)
+        catalog = self._products_in(files)
         resolved = C.resolve_products(obs, catalog.select("product_id", "name"))
         changes = CH.capture(self.history().select(*HISTORY_COLS), resolved)
         fresh_products = C.new_products(obs, catalog.select("name"))
@@ -244,10 +273,9 @@ class Store:
         changes = changes.checkpoint(eager=True)
         fresh_products = fresh_products.checkpoint(eager=True)
         self._write(changes.select(*CHANGE_COLS), "history", "run_id")
-        self._write(fresh_products.select(*C.CATALOG_COLS), "catalog", "first_run_id")
         if card_counts is not None:
             self._write(card_counts.filter(keep), "card_counts", "run_id")
         last = run_ids[-1]
-        self._write_snapshot(self.snapshot().unionByName(changes.select(*HISTORY_COLS)), last)
-        self._commit(fresh_runs, last)
+        files = self._update_products(files, fresh_products, changes, last)
+        self._commit(fresh_runs, last, files)
         return self.read("history", S.CHANGES).filter(keep).select(*CHANGE_COLS)

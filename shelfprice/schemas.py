@@ -116,6 +116,9 @@ OBSERVATIONS = _s(
 
 CHANGES = StructType(HISTORY.fields + [StructField("reason", StringType(), True)])
 
+# Current products: a catalog row with the product's latest stored price row, if it has one.
+PRODUCTS = StructType(LEGACY_CATALOG.fields + [f for f in HISTORY.fields if f.name != "product_id"])
+
 RUNS = _s(
     ("run_id", LongType()),
     ("observed_at", TimestampType()),

@@ -3,26 +3,43 @@
 from __future__ import annotations
 
 import hashlib
+import os
 
 from pyspark.sql import SparkSession
 
 
+def _file_system(spark: SparkSession, path):
+    return path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """Names of the files and folders there; none if the folder doesn't exist."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    system = _file_system(spark, path)
     return [entry.getPath().getName() for entry in system.listStatus(path)] if system.exists(path) else []
 
 
-def partition_values(spark: SparkSession, folder: str, column: str) -> list[int]:
-    """Values of a partition column whose folders hold finished data."""
-    prefix, done = f"{column}=", []
-    for name in names_in(spark, folder):
-        if name.startswith(prefix):
-            files = names_in(spark, f"{folder}/{name}")
-            if "_temporary" not in files and any(f.startswith("part-") for f in files):
-                done.append(int(name[len(prefix):]))
-    return done
+def publish_text(spark: SparkSession, file: str, text: str) -> None:
+    """Writes a small file that readers see whole or not at all: it is renamed once written."""
+    hidden = spark._jvm.org.apache.hadoop.fs.Path(f"{os.path.dirname(file)}/.{os.path.basename(file)}")
+    path = spark._jvm.org.apache.hadoop.fs.Path(file)
+    system = _file_system(spark, path)
+    out = system.create(hidden, True)
+    try:
+        out.write(text.encode())
+    finally:
+        out.close()
+    if not system.rename(hidden, path):
+        raise FileExistsError(f"{file} was written by another job")
+
+
+def read_text(spark: SparkSession, file: str) -> str:
+    path = spark._jvm.org.apache.hadoop.fs.Path(file)
+    stream = _file_system(spark, path).open(path)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def state_of(spark: SparkSession, tables: list[str]) -> str:

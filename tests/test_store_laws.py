@@ -5,6 +5,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from shelfprice.operators import changes as CH
 from shelfprice.plans import ingest_jobs as IJ
 from tests.helpers import duck
 
@@ -86,9 +87,11 @@ def test_products_of_a_failed_run_stay_hidden(spark, tiny_dir):
     seen = IJ.card_observations(spark, tiny_dir).limit(1).withColumn("name", F.lit("Made-up lamp for this test"))
     last = store.latest_run()
     of_run = lambda run: seen.withColumn("run_id", F.lit(run).cast("bigint"))
-    failed = IJ.C.new_products(of_run(last + 1), store.catalog().select("name"))
-    store._write_partition(failed.select(*IJ.C.CATALOG_COLS), "catalog", "first_run_id", last + 1)
+    added = CH.capture_run(store.products(), of_run(last + 1))
+    store._write_partition(added, "history", "run_id", last + 1)
+    store._update_products(store.manifest(), IJ.C.new_products(of_run(last + 1), store.catalog()), added, last + 1)
     assert store.catalog().filter("name like 'Made-up%'").count() == 0
+    assert store.history().filter(F.col("run_id") == last + 1).count() == 0
     marker = store.runs().limit(1).withColumn("run_id", F.lit(last + 2).cast("bigint"))
     store.ingest_one(last + 2, of_run(last + 2), None, marker)
     assert [r["first_run_id"] for r in store.catalog().filter("name like 'Made-up%'").collect()] == [last + 2]
@@ -126,3 +129,20 @@ def test_a_batch_that_fails_before_its_commit_leaves_no_run(spark, tiny_dir, mon
     rows = store.history().filter("reason <> 'imported'")
     assert sorted(rows.collect(), key=str) == sorted(IJ.ingest_card_runs(spark, tiny_dir).select(*rows.columns).collect(), key=str)
     assert store.catalog().count() == store.catalog().select("name").distinct().count()
+
+
+def test_a_run_rewrites_only_buckets_with_changes(spark, tiny_dir):
+    """One product changes its price: the others keep their files, and the new run's work reads no older run."""
+    store = IJ.imported_store(spark, tiny_dir)
+    before, last = store.manifest(), store.latest_run()
+    known = store.products().where("price > 1").orderBy("product_id").limit(1)
+    seen = known.selectExpr(
+        f"{last + 1}L as run_id", "observed_at + interval 1 day as observed_at", "page_id", "position", "name", "category", "link",
+        "cast(price + 1 as decimal(12,2)) as price", "sale_price",
+    )
+    marker = store.runs().limit(1).withColumn("run_id", F.lit(last + 1).cast("bigint"))
+    assert [r["reason"] for r in store.ingest_one(last + 1, seen, None, marker).collect()] == ["changed"]
+    after = store.manifest()
+    assert len(before) > 2 and [b for b in after if after[b] != before[b]] == [b for b in after if after[b] == last + 1] and list(after.values()).count(last + 1) == 1
+    assert store.snapshot().where(F.col("run_id") == last + 1).count() == 1
+    assert store.catalog().count() == store.products().count() == IJ.catalog_products(spark, tiny_dir).count()
