@@ -143,12 +143,12 @@ def recent_history(history: DataFrame, runs: DataFrame, n: int = 2) -> DataFrame
     return history.join(recent, "run_id", "left_semi").select(*HISTORY_COLS)
 
 
-def _pair_report(catalog: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Renders (current, previous) price pairs with discounts and gouging type."""
+def pair_report(catalog: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Renders (current, previous) price pairs, of one run or several, with discounts and gouging type."""
     p, s = F.col("price"), F.col("sale_price")
     pp, ps = F.col("prev_price"), F.col("prev_sale_price")
     return catalog.select("product_id", "name", "link").join(pairs, "product_id").select(
-        "product_id", "name", "link", "price", "sale_price",
+        *[c for c in ("run_id",) if c in pairs.columns], "product_id", "name", "link", "price", "sale_price",
         M.discount_pct(p, s).alias("discount_pct"),
         "prev_price", "prev_sale_price",
         M.discount_pct(pp, ps).alias("prev_discount_pct"),
@@ -176,7 +176,7 @@ def price_changes(catalog: DataFrame, history: DataFrame, runs: DataFrame, scope
         prev = ranked.filter(F.col("_rn") == 2).select(
             "product_id", F.col("price").alias("prev_price"), F.col("sale_price").alias("prev_sale_price")
         )
-        return _pair_report(catalog, cur.join(prev, "product_id"))
+        return pair_report(catalog, cur.join(prev, "product_id"))
     if scope == "latest_run":
         from shelfprice.functions.sequence import with_neighbors
 
@@ -192,7 +192,7 @@ def price_changes(catalog: DataFrame, history: DataFrame, runs: DataFrame, scope
             "product_id", "price", "sale_price",
             F.col("_prev_price").alias("prev_price"), F.col("_prev_sale_price").alias("prev_sale_price"),
         )
-        return _pair_report(catalog, pairs)
+        return pair_report(catalog, pairs)
     raise ValueError(f"unknown scope {scope!r}")
 
 

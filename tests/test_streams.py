@@ -9,8 +9,11 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shelfprice.operators import catalog as C
+from shelfprice.operators import messages as MSG
+from shelfprice.operators import reports
 from shelfprice.plans import ingest_jobs, ingest_jobs_sql as IS
 from shelfprice.sources import tables
 from shelfprice.streaming import jobs
@@ -50,8 +53,37 @@ def test_ingest_stream_restart_equals_batch(spark, tiny_dir, con, tmp_path):
     jobs.run_ingest_stream(spark, landing, root, ckpt, **args)
     _land(src, landing, 6, 6)
     result = jobs.run_ingest_stream(spark, landing, root, ckpt, **args)
-    assert compare(result, con, IS.INGEST_CARD_RUNS_SQL) is None
-    assert os.path.isdir(os.path.join(root, "outbox"))
+    assert compare(result.log().drop("product"), con, IS.INGEST_CARD_RUNS_SQL) is None
+    batch = ingest_jobs.full_store(spark, tiny_dir)
+    products = lambda catalog: sorted(map(tuple, catalog.where("first_run_id <= 222").collect()), key=str)
+    assert products(result.catalog()) == products(batch.catalog())
+    check_messages(spark, tiny_dir, result, args)
+
+
+def check_messages(spark, tiny_dir, store, args):
+    """One set of messages per run: those of the per-run reports computed from the store as it stood after the run."""
+    outbox = store.outbox().cache()
+    runs = {r[0] for r in tables.read_table(spark, tiny_dir, "card_texts").select("run_id").distinct().collect()}
+    runs &= {r[0] for r in args["runs"].select("run_id").collect()}
+    subscribers = args["subscribers"].count()
+    mails = {r["run_id"]: r["count"] for r in outbox.where("channel = 'email'").groupBy("run_id").count().collect()}
+    assert mails == dict.fromkeys(runs, subscribers)
+    assert outbox.count() == outbox.dropDuplicates(["run_id", "subscriber_id", "channel"]).count()
+    assert outbox.where("body is null or body = ''").count() == 0
+    for run in (81, 149, max(runs)):
+        upto = F.col("run_id") <= run
+        history, catalog, marked = store.history().where(upto), store.catalog().where(F.col("first_run_id") <= run), args["runs"].where(upto)
+        hits = reports.watchlist_hits(catalog, history, args["watchlist"])
+        expected = {r[0]: sorted(r[1]) for r in hits.groupBy("subscriber_id").agg(F.collect_set("product_id")).collect()}
+        texts = {r["subscriber_id"]: r["product_ids"] for r in outbox.where((F.col("run_id") == run) & (F.col("channel") == "sms")).collect()}
+        assert texts == expected
+        started = marked.where(F.col("run_id") == run).select(F.date_format("started_at", "yyyy-MM-dd HH:mm 'UTC'")).first()[0]
+        digests = MSG.build_digests(
+            args["subscribers"], reports.kpi_bands(history), MSG.watchlist_lines(hits),
+            MSG.deal_lines(reports.top_deals(catalog, history, limit=100, ranked=True)), MSG.change_lines(reports.price_changes(catalog, history, marked)), started,
+        )
+        bodies = {r["subscriber_id"]: r["body"] for r in outbox.where((F.col("run_id") == run) & (F.col("channel") == "email")).collect()}
+        assert bodies == {r["subscriber_id"]: r["body"] for r in digests.collect()}
 
 
 def test_change_stream_restart(spark, tiny_dir, con, tmp_path):
