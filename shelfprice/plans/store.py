@@ -4,7 +4,7 @@ rejects, messages and run markers.
 Layout under one root folder (a shared file system path on a cluster)::
 
     history/run_id=N/            stored price rows with the reason they were kept
-    products/run=N/bucket=B/     catalog and latest price rows of a bucket of products, as run N left them
+    products/version=N/bucket=B/ catalog and latest price rows of a bucket of products, as run N left them
     observations/run_id=N/       clean observations of each ingested run
     rejects/run_id=N/            card rows whose texts could not be parsed
     outbox/run_id=N/             messages written for the store as it stood after run N
@@ -37,6 +37,7 @@ from shelfprice import schemas as S
 from shelfprice.functions.order import ORD
 from shelfprice.operators import catalog as C
 from shelfprice.operators import changes as CH
+from shelfprice.sources.buckets import Buckets, Manifest
 from shelfprice.sources.paths import names_in, publish_text, read_text
 
 HISTORY_COLS = CH.HISTORY_COLS
@@ -93,7 +94,7 @@ class Store:
         """The newest committed run, read from the names of the commit files without a Spark job."""
         return max((int(n.removesuffix(".json")) for n in names_in(self.spark, self.path("commits")) if not n.startswith(".")), default=None)
 
-    def _commit(self, markers: DataFrame, upto: int, files: dict[int, int]) -> None:
+    def _commit(self, markers: DataFrame, upto: int, files: Manifest) -> None:
         """Makes runs visible, all at once, with the manifest of current product files."""
         lines = [r[0] for r in markers.select(F.to_json(F.struct(*MARKER_COLS))).collect()]
         commit = {"buckets": self.buckets, "products": files, "runs": [json.loads(line) for line in lines]}
@@ -120,7 +121,7 @@ class Store:
         """Messages of committed runs."""
         return self._of_committed_runs("outbox", OUTBOX)
 
-    def manifest(self, run: int | None = None) -> dict[int, int]:
+    def manifest(self, run: int | None = None) -> Manifest:
         """For every bucket of products the run that wrote it last, as of a committed run (default: the latest)."""
         run = self.latest_run() if run is None else run
         if run is None:
@@ -129,13 +130,12 @@ class Store:
         self.buckets = commit["buckets"]
         return {int(bucket): wrote for bucket, wrote in commit["products"].items()}
 
-    def _products_in(self, files: dict[int, int]) -> DataFrame:
-        paths = [os.path.join(self.path("products"), f"run={wrote}", f"bucket={bucket}") for bucket, wrote in files.items()]
-        return self.spark.read.schema(S.PRODUCTS).parquet(*paths) if paths else self.spark.createDataFrame([], S.PRODUCTS)
+    def _current(self) -> Buckets:
+        return Buckets(self.spark, self.path("products"), S.PRODUCTS, "product_id", self.buckets)
 
     def products(self) -> DataFrame:
         """Every product with its latest stored price row, as of the latest committed run."""
-        return self._products_in(self.manifest())
+        return self._current().read(self.manifest())
 
     def catalog(self) -> DataFrame:
         """Imported products, and those first seen in a committed run."""
@@ -195,7 +195,7 @@ class Store:
         if latest is not None and run_id <= latest:
             return self.spark.createDataFrame([], S.CHANGES)
         files = self.manifest(latest)
-        products = self._products_in(files)
+        products = self._current().read(files)
         self._write_partition(CH.capture_run(products, observations), "history", "run_id", run_id)
         if not staged:
             self._write_partition(observations, "observations", "run_id", run_id)
@@ -216,25 +216,14 @@ class Store:
         self._commit(marker, run_id, files)
         return written.select(*CHANGE_COLS)
 
-    def _update_products(self, files: dict[int, int], fresh: DataFrame, changes: DataFrame, run: int) -> dict[int, int]:
-        """Merges new products and stored price rows into their buckets; returns the manifest after ``run``.
-
-        ``files`` is the manifest before.  Buckets without a change keep their files.
-        """
-        bucket = F.pmod(F.xxhash64("product_id"), F.lit(self.buckets)).cast("int").alias("bucket")
-        # At most one row for each bucket comes to the driver.
-        touched = {r[0] for r in fresh.select(bucket).union(changes.select(bucket)).distinct().collect()}
-        prior = self._products_in({b: wrote for b, wrote in files.items() if b in touched})
-        rows = prior.unionByName(fresh.select(*C.CATALOG_COLS), True).unionByName(changes.select(*HISTORY_COLS), True)
-        product = F.struct("name", "category", "link", "first_run_id")
-        # A task for each bucket: AQE leaves a stated number of partitions alone.
-        merged = rows.select("*", bucket).repartition(max(len(touched), 1), "bucket").groupBy("bucket", "product_id").agg(
-            F.max(F.when(F.col("first_run_id").isNotNull(), product)).alias("_product"),
+    def _update_products(self, files: Manifest, fresh: DataFrame, changes: DataFrame, run: int) -> Manifest:
+        """Merges new products and stored price rows into the current products; returns the manifest after ``run``."""
+        rows = fresh.select(*C.CATALOG_COLS).unionByName(changes.select(*HISTORY_COLS), True)
+        reduce = lambda: [
+            F.max(F.when(F.col("first_run_id").isNotNull(), F.struct("name", "category", "link", "first_run_id"))).alias("_product"),
             F.max(F.when(F.col("observed_at").isNotNull(), F.struct(*ORD))).alias("_latest"),
-        )
-        path = os.path.join(self.path("products"), f"run={run}")
-        merged.select("bucket", "product_id", "_product.*", "_latest.*").write.mode("overwrite").partitionBy("bucket").parquet(path)
-        return files | {b: run for b in touched}
+        ]
+        return self._current().merge(files, rows, run, reduce, ["_product.*", "_latest.*"])
 
     def ingest(
         self,
@@ -264,7 +253,7 @@ class Store:
         if rejects is not None:
             self._write(rejects.filter(keep), "rejects", "run_id")
         files = self.manifest(latest)
-        catalog = self._products_in(files)
+        catalog = self._current().read(files)
         resolved = C.resolve_products(obs, catalog.select("product_id", "name"))
         changes = CH.capture(self.history().select(*HISTORY_COLS), resolved)
         fresh_products = C.new_products(obs, catalog.select("name"))
