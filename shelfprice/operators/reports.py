@@ -181,6 +181,9 @@ def price_changes(catalog: DataFrame, history: DataFrame, runs: DataFrame, scope
         from shelfprice.functions.sequence import with_neighbors
 
         latest_run = last_runs(runs, 1).select("run_id")
+        # Only products of the latest run are put in order.
+        shown = hist.join(latest_run, "run_id", "left_semi").select("product_id").distinct()
+        hist = hist.join(shown, "product_id", "left_semi")
         # The sequence number settles exact copies: the later copy is last,
         # and its previous row is the other copy.
         with_prev = with_neighbors(hist.select(*HISTORY_COLS), "product_id", prev_cols=["price", "sale_price"], rank=True)

@@ -90,18 +90,17 @@ class CardParser(HTMLParser):
                 card = _Card()
                 self.cards.append(card)
                 self.open_cards.append(card)
-            if self.open_cards:
-                owner = self.open_cards[-1] if card is None else (self.open_cards[-2] if len(self.open_cards) > 1 else None)
-                for target in [owner] if owner is not None else []:
-                    for field, cls in FIELD_CLASSES:
-                        if cls in classes and field not in target.seen:
-                            target.seen.add(field)
-                            if field == "link":
-                                href = attr.get("href")
-                                target.link = urljoin(self.base_url, href) if href is not None else None
-                            else:
-                                target.texts[field] = []
-                                opened.append((target, field))
+            # An element is a descendant of every card still open, so a nested card's heading may serve its outer card too.
+            for target in self.open_cards if card is None else self.open_cards[:-1]:
+                for field, cls in FIELD_CLASSES:
+                    if cls in classes and field not in target.seen:
+                        target.seen.add(field)
+                        if field == "link":
+                            href = attr.get("href")
+                            target.link = urljoin(self.base_url, href) if href is not None else None
+                        else:
+                            target.texts[field] = []
+                            opened.append((target, field))
         self.stack.append((tag, skips, card, opened))
         if skips:
             self.skip += 1

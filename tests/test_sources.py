@@ -93,6 +93,20 @@ def test_html_odd_markup():
     assert html_cards.parse_cards("<html><body><h1>Try later</h1></body></html>", "x") == []
 
 
+def test_a_nested_card_serves_its_outer_card():
+    """Fields come from the first descendant, be it inside an inner card; what the outer card has itself comes first."""
+    page = (
+        '<div class="card__information"><div class="card__product-price">$9.00</div>'
+        '<div class="card__information"><h3 class="card__heading"><a class="full-unstyled-link" href="/products/in">Inner</a></h3>'
+        '<div class="card__product-price">$2.00</div></div><h3 class="card__heading">Late</h3></div>'
+        '<div class="card__information"><h3 class="card__heading">Next</h3></div>'
+    )
+    link = "https://shop.example/products/in"
+    assert html_cards.parse_cards(page, "https://shop.example/collections/gin") == [
+        ("Inner", link, "$9.00", None), ("Inner", link, "$2.00", None), ("Next", None, None, None)
+    ]
+
+
 def test_extract_cards_and_counts(spark):
     t = dt.datetime(2024, 4, 21, 6, 0, 0)
     good = "<ul>" + "".join(f"<li>{_render((f'P{i}', f'/products/{i}', '$1.00', None))}</li>" for i in range(3)) + "</ul>"
@@ -130,3 +144,21 @@ def test_api_bodies(spark):
     assert [r["id"] for r in api.in_stock_products(products).collect()] == [1]
     assert [r["response_id"] for r in api.failed_responses(responses).collect()] == [4]
     assert sorted(r["response_id"] for r in api.malformed_responses(responses).collect()) == [3, 5]
+
+
+def test_numbers_in_api_bodies_stay_as_written(spark):
+    """Made-up bodies with closing zeros, exponents, numbers inside strings and objects, and ids of other types."""
+    products = [
+        '{"id": 1, "quantity": -1, "title": "12.50 \\"x\\" 3", "offer": {"pct": 10.50, "of": "1.0"}, "price": 24.90}',
+        '{"id":"2","quantity":1.0,"title":"","offer":[1.10, -2],"price":1e3}',
+        '{"id":99999999999999999999,"quantity":7,"price":"$3.00"}',
+        "5.50",
+    ]
+    row = (1, dt.datetime(2024, 1, 1), 5, [1], 200, '{"total": 4.0, "products": [' + ", ".join(products) + "]}")
+    found = api.extract_products(spark.createDataFrame([row], S.API_RESPONSES)).select(*api.PRODUCT_COLS).collect()
+    assert list(map(tuple, found)) == [
+        (1, -1, '12.50 "x" 3', '{"pct":10.50,"of":"1.0"}', "24.90"),
+        (None, None, "", "[1.10,-2]", "1e3"),
+        (None, 7, None, None, "$3.00"),
+        (None, None, None, None, None),
+    ]
