@@ -6,11 +6,16 @@ the upper quartile plus ``reach`` times the distance between the quartiles, or
 times that from the median to the ninth decile if this is wider, both in the group and
 in its whole language.  (Most texts have no symbols or repeats, so their quartiles are often equal.)  Sketches of thin
 groups are merged into those of their language, and then of the corpus, until ``least_rows``
-rows stand behind a limit.  Up to FEW symbols or repeats in a text are chance, whatever
-the limit.  All steps are DataFrame expressions.
+rows stand behind a limit.
+
+No limit is below the share that a single symbol or repeat makes in a short text of the group,
+one at the lowest decile of length.  What a text may hold is its length times the limit, plus the
+square root of that, by which counts of so rare events vary by chance.  So a long clean text may hold a few
+symbols, in proportion, while table debris fails at any length.  All steps are DataFrame expressions.
 
 Cases: a null text has no words and fails.  Null languages and sources are groups
-of their own.  Repeated rows are measured each.
+of their own.  Repeated rows are measured each.  An empty table gives an empty one.  Columns other than
+``doc_id``, ``text``, ``lang`` and ``source`` are not read.  A text of any length is measured whole, in one task.
 """
 
 from __future__ import annotations
@@ -25,11 +30,10 @@ WINDOW = 5
 LEAST_WORDS = 10
 MOST_REPEATED = 20
 
-FEW = 2
-
 MEASURES = ["word_length", "symbol_share", "repeated_line_share", "repeated_word_share"]
-#: Counts up to which a text is within the limit of a measure; a repeated window covers its words twice.
-CHANCE = {"symbol_share": ("n_symbols", FEW), "repeated_line_share": ("n_dup_lines", FEW), "repeated_word_share": ("n_repeat_words", 2 * WINDOW * FEW)}
+#: What a share counts, out of what, and how much one event adds: a repeated window covers its words twice.
+COUNTED = {"symbol_share": ("n_symbols", "word_chars", 1), "repeated_line_share": ("n_dup_lines", "n_lines", 1), "repeated_word_share": ("n_repeat_words", "n_words", 2 * WINDOW)}
+SKETCHED = [*MEASURES, *[length for _, length, _ in COUNTED.values()]]
 
 
 def _sum(values: Column) -> Column:
@@ -65,19 +69,27 @@ def _shares(rows: DataFrame) -> DataFrame:
 
 def adaptive_limits(rows: DataFrame, reach: float = 3.0, least_rows: int = 200) -> DataFrame:
     """The most that each measure may be, by language and source."""
-    level = lambda keys, rows, merge: rows.groupBy(*keys).agg(*[merge(m).alias(m) for m in MEASURES], F.sum("n").alias("n"))
-    own = level(["lang", "source"], rows.where("n_words > 0").withColumn("n", F.lit(1)), F.kll_sketch_agg_double)
+    level = lambda keys, rows, merge: rows.groupBy(*keys).agg(*[merge(m).alias(m) for m in SKETCHED], F.sum("n").alias("n"))
+    own = level(["lang", "source"], rows.where("n_words > 0").withColumn("n", F.lit(1)), lambda m: F.kll_sketch_agg_double(F.col(m).cast("double")))
     merged = lambda m: F.kll_merge_agg_double(m)
     lang, everything = level(["lang"], own, merged), level([], own, merged)
     rename = lambda df, tag: df.select(*[F.col(c).alias(f"{tag}_{c}") for c in df.columns])
     rows = own.join(rename(lang, "lang"), F.col("lang").eqNullSafe(F.col("lang_lang"))).join(rename(everything, "all"), F.lit(True))
 
-    def limit(m: str) -> Column:
+    at = lambda sketch, q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
+
+    def sketches(m: str) -> tuple[Column, Column]:
         wide = F.when(F.col("lang_n") >= least_rows, F.col(f"lang_{m}")).otherwise(F.col(f"all_{m}"))
-        near = F.when(F.col("n") >= least_rows, F.col(m)).otherwise(wide)
-        at = lambda sketch, q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
+        return F.when(F.col("n") >= least_rows, F.col(m)).otherwise(wide), wide
+
+    def limit(m: str) -> Column:
+        near, wide = sketches(m)
         spread = F.greatest(at(near, 0.75) - at(near, 0.25), F.least(*[at(s, 0.9) - at(s, 0.5) for s in (near, wide)]))
-        return (at(near, 0.75) + reach * spread).alias(f"most_{m}")
+        most = at(near, 0.75) + reach * spread
+        if m in COUNTED:
+            _, length, unit = COUNTED[m]
+            most = F.greatest(most, unit / F.greatest(at(sketches(length)[0], 0.1), F.lit(1.0)))
+        return most.alias(f"most_{m}")
 
     return rows.select(F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), *[limit(m) for m in MEASURES])
 
@@ -90,8 +102,9 @@ def judge_quality(docs: DataFrame, reach: float = 3.0, least_rows: int = 200) ->
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     within = F.lit(True)
     for m in MEASURES:
-        count, few = CHANCE.get(m, ("n_words", 0))
-        within = within & (F.coalesce(F.col(m) <= F.col(f"most_{m}"), F.lit(True)) | (F.col(count) <= few))
+        count, length, unit = COUNTED.get(m, (m, None, 0))
+        most = F.col(f"most_{m}") * F.col(length) if length else F.col(f"most_{m}")
+        within = within & F.coalesce(F.col(count) <= most + F.sqrt(most * unit), F.lit(True))
     counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return rows.select(*counts, failed.alias("base_failed"), (~failed & within).alias("kept"))
 

@@ -136,6 +136,17 @@ def test_table_debris_fails_beside_clean_text(spark):
     assert {k for k, v in kept.items() if not v} == {i for i, *_ in debris}
 
 
+def test_a_long_clean_text_may_hold_a_few_symbols(spark):
+    clean = [(i, prose(i, 60), "en", "web") for i in range(300)]
+    # Made up for the test: percent signs here and there in long prose, and long and short rows of a torn table.
+    long = prose(5000, 5000).split()
+    some = " ".join(w + ("%" if k % 700 == 5 else "") for k, w in enumerate(long))
+    torn = [(3000 + n, " | ".join(prose(n, n).split()), "en", "web") for n in (30, 400, 4000)]
+    rows = [*clean, (2000, some, "en", "web"), *torn]
+    found = {r["doc_id"]: r for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert found[2000]["n_symbols"] == 8 and {k for k, r in found.items() if not r["kept"]} == {i for i, *_ in torn}
+
+
 def test_personal_data(spark):
     # Made up for the test: reserved domains, test card numbers and unused phone numbers.
     texts = {
