@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 @dataclass
 class Pattern:
-    """How many rows have these features, and how many of them are positive."""
+    """How many rows have these features, and how many of them are positive; counts may be weighted."""
 
     features: tuple[bool, ...]
-    rows: int
-    positive: int
+    rows: float
+    positive: float
 
 
 #: A tree of two levels: feature at the top, then for no and yes a feature and its two values.
@@ -83,12 +83,14 @@ def score_column(start: float, model: list[Tree], features: list[Column]) -> Col
     return out
 
 
-def calibrated_threshold(scored: list[tuple[float, int, int]], precision: float, least_rows: int) -> float:
-    """The lowest score from which rows (score, rows, positive) reach ``precision``, with ``least_rows`` rows behind it."""
-    rows = positive = 0
+def calibrated_threshold(scored: list[tuple[float, float, float]], precision: float) -> float:
+    """The lowest score from which rows (score, rows, positive) reach ``precision``, halfway to the next score below."""
+    scores = sorted({score for score, _, _ in scored}, reverse=True)
+    rows = positive = 0.0
     out = float("inf")
-    for score, n, p in sorted(scored, reverse=True):
-        rows, positive = rows + n, positive + p
-        if rows >= least_rows and positive >= precision * rows:
-            out = score
+    for score, below in zip(scores, [*scores[1:], None]):
+        rows += sum(n for s, n, _ in scored if s == score)
+        positive += sum(p for s, _, p in scored if s == score)
+        if positive >= precision * rows:
+            out = score if below is None else (score + below) / 2
     return out

@@ -1,20 +1,24 @@
 """Finds e-mail addresses, IP addresses, payment cards and phone numbers in texts.
 
 Strict patterns with their checks (number range, card checksum, count of digits)
-give the base spans, which are always reported.  Wider patterns propose more:
-addresses written out with "at" and "dot", phone numbers without a country code,
-numbers that fail a check.  Boosted trees judge these by format and by the text
-around them.  They learn from strict matches, which are positive if they overlap a base
-span, and for the wider forms from examples with a known answer: base spans rewritten
-in these forms, in their own surroundings, are positive; matches that can't be right (part of a longer
-number, or two sentences) are negative.  A proposal is added if its score reaches the threshold at which
-``precision`` of such examples in other documents, which the trees haven't seen, are
-positive.  Strict and wider forms have thresholds of their own; a wider form with under
-``least_rows`` examples takes that of all wider forms.  All steps are DataFrame expressions.
+give the base spans, which are always reported; strict matches that fail their check never are.
+Wider patterns propose more: addresses written out with "at" and "dot", and phone numbers
+without a country code.  Boosted trees judge these proposals by format and by the text around
+them.
+
+The trees learn from three kinds of examples.  EXAMPLES, which are part of this module, are short
+texts with a known answer: contacts on one side, and number series, part numbers, measures and
+broken sentences on the other.  The corpus adds its own base spans, rewritten in the wider forms
+in their own surroundings, and proposals that can't be right, since they are part of a longer number or reach
+over two sentences.  Each kind counts as much in total as the EXAMPLES do, so a corpus of any size gets its
+say and none drowns the others.  A proposal is added if its score reaches the threshold from
+which ``precision`` of the examples of its kind are right; those from the corpus are of documents
+that the trees haven't seen.  All steps are DataFrame expressions.
 
 Positions count code points; ends are exclusive.  Cases: a null text is empty.
 A text without a span has counts of 0 and an empty list.  Repeated rows
-all get the same result.
+all get the same result.  An empty table gives an empty one.  Columns other than ``doc_id``
+and ``text`` are not read.  A text of any length is searched whole, in one task.
 """
 
 from __future__ import annotations
@@ -51,14 +55,30 @@ NEEDS = {
     (False, "phone"): r"[0-9]{3}[ .-][0-9]{4}",
 }
 CONTEXT = 24
-ASKS_FOR = r"(?i)(?:mail|phone|tel|call|fax|contact|kontakt|card|visa|address|adresse|ip)\W*$"
+FEATURES = 14
+ASKS_FOR = r"(?i)\b(?:(?:e-?)?mail|phone|tel|telephone|telefon|call|dial|ring|fax|text|mobile|contact|kontakt|reach|write|address|adresse)\b(?:\s\w{1,4})?\W*$"
+NAMES_A_THING = r"(?i)\b(?:part|serial|model|order|invoice|item|number|no|nr|sku|id|isbn|code|version|page|row|rows|size|sizes|sold|between|of|about|from|scored?)\b\W*$"
+UNIT = r"(?i)^\s?(?:units?|pieces|pcs|items|rows|points|times|people|copies|words|bytes|pixels|wide|high|long|deep|px|mm|cm|km|kg|dollars|euros?|percent)\b"
+
+#: Texts with a known answer, made up: reserved domains and unused numbers.
+EXAMPLES = {
+    True: [
+        "call 555-010-2000 now", "phone: (555) 010-1234", "tel. 555.010.4321", "reach us: 555 010 1234", "Fax 555 010 7788.", "text me 555-010-9137", "555-010-1234", "(555) 010 4410 after six",
+        "ask Jo, 555-010-6161, for keys", "write to jo (at) site (dot) org", "jo.doe [at] site [dot] org", "mail: info (at) site.org", "jo(at)site(dot)org", "contact sales [at] shop.example.com today", "e-mail jo @ site.org",
+        "ann [at] site [dot] org knows more", "call Ann on 555 010 2299 today", "her number is 555-010-8080 if needed",
+    ],
+    False: [
+        "sold 200 300 4000 units", "rows 512 768 1024 wide", "Part number 555 123 4567", "order no. 123-456-7890", "between 100 200 3000 people", "the series 128 256 1024 goes on", "we saw 120 340 5600 birds", "invoice 300.400.5000",
+        "about 450 600 1200 euros", "model 700-800-9000 is out", "serial 111 222 3333", "in 250 500 1000 steps", "we met @ home.It was late", "lunch (at) noon. Then home", "see you @ work.Bye now", "price @ 20.50 each", "stand (at) gate.Then left", "3 pens @ shop.We paid",
+    ],
+}
 
 
 def _found(text: Column, kind: str, strict: bool) -> Column:
     """Matches of a pattern, each with the text between it and the one before."""
     pattern = (STRICT if strict else WIDE)[kind]
     gaps = F.split(text, pattern, -1)
-    match = lambda m, i: F.struct(F.lit(kind).alias("kind"), F.lit(strict).alias("strict"), i.alias("i"), m.alias("value"), F.get(gaps, i).alias("gap"), F.substring(F.get(gaps, i + 1), 1, 2).alias("after"))
+    match = lambda m, i: F.struct(F.lit(kind).alias("kind"), F.lit(strict).alias("strict"), i.alias("i"), m.alias("value"), F.get(gaps, i).alias("gap"), F.substring(F.get(gaps, i + 1), 1, CONTEXT).alias("after"))
     return F.when(text.rlike(NEEDS[strict, kind]), F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), match))
 
 
@@ -84,31 +104,30 @@ def _valid(kind: Column, value: Column) -> Column:
         .otherwise(True))
 
 
-def _sound() -> Column:
-    """Whether a match passes its check and, in a wider form, is neither part of a longer number nor two sentences."""
-    longer = (F.col("before").rlike(r"[0-9][ .-]?$") & ~F.col("before").rlike(r"(?:^|[^0-9])1[ .-]$")) | F.col("after").rlike(r"^[.-]?[0-9]")
-    wrong = F.when(F.col("kind") == "phone", longer).otherwise(F.col("value").rlike(r"\. "))
-    return _valid(F.col("kind"), F.col("value")) & (F.col("strict") | ~wrong)
+def _impossible() -> Column:
+    """Whether a wider match is part of a longer number, or reaches over two sentences."""
+    longer = (F.col("before").rlike(r"[0-9][ .-]?$") & ~F.col("before").rlike(r"(?:^|[^0-9])1[ .-]$")) | F.col("after").rlike(r"^[ .-]?[0-9]")
+    return F.when(F.col("kind") == "phone", longer).otherwise(F.col("value").rlike(r"\. "))
 
 
 def _rewritten(rows: DataFrame) -> DataFrame:
     """Base e-mail addresses and phone numbers as they would stand in a wider form."""
     email = F.regexp_replace(F.regexp_replace("value", "@", " (at) "), r"\.", " (dot) ")
+    mark = F.get(F.array(F.lit(" "), F.lit("-"), F.lit(".")), F.pmod(F.xxhash64("value"), F.lit(3)).cast("int"))
     phone = F.regexp_replace(_digits(F.col("value")), "^[0-9]*([0-9]{3})([0-9]{3})([0-9]{4})$", "$1 $2 $3")
-    rows = rows.where("base and kind in ('email', 'phone')").withColumn("value", F.when(F.col("kind") == "email", email).otherwise(phone))
-    return rows.withColumn("strict", F.lit(False)).withColumn("sound", F.lit(True)).withColumn("features", _feature_array())
-
-
-def _feature_array() -> Column:
-    return F.array(*[F.coalesce(x, F.lit(False)) for x in _features()])
+    rows = rows.where("base and kind in ('email', 'phone')")
+    return rows.withColumn("value", F.when(F.col("kind") == "email", email).otherwise(F.replace(phone, F.lit(" "), mark)))
 
 
-def _features() -> list[Column]:
-    value, kind = F.col("value"), F.col("kind")
-    n = F.length(_digits(value))
-    return [
-        kind == "email", kind == "ip", kind == "card", F.col("strict"), value.contains("@"), value.contains("+"), value.rlike(r"[\x20()-]"), n.between(8, 15), n.between(16, 19),
-        F.col("sound"), F.col("before").rlike(ASKS_FOR), F.col("before").rlike(r"(?:^|\s)$"), F.col("after").rlike(r"^(?:$|[\s.,;:!?)])")]
+def _features() -> Column:
+    """What a wider match looks like, and what stands around it."""
+    value, before, after = F.col("value"), F.col("before"), F.col("after")
+    asked = [
+        F.col("kind") == "email", value.rlike(r"\(at\)|\[at\]"), value.rlike(r"\(dot\)|\[dot\]"), value.rlike(r"\. |\.[A-Z]"), value.rlike(r"[a-z]{2}$"), value.rlike(r"^\(|[0-9][.-]"),
+        value.rlike(r"0\D+[0-9]{2}0\D+[0-9]{3}0$"), before.rlike(ASKS_FOR), before.rlike(NAMES_A_THING), before.rlike(r"[0-9][ .,x-]*$"), before.rlike(r"(?:^|\s)$"),
+        after.rlike(UNIT), after.rlike(r"^[ .,x-]*[0-9]"), after.rlike(r"^(?:$|[.,;:!?)])"),
+    ]
+    return F.array(*[F.coalesce(x, F.lit(False)) for x in asked]).alias("features")
 
 
 def _candidates(found: DataFrame) -> DataFrame:
@@ -119,26 +138,47 @@ def _candidates(found: DataFrame) -> DataFrame:
     rows = rows.select("row_key", "kind", "strict", "value", "after", F.substring("gap", -CONTEXT, CONTEXT).alias("before"), (end - F.length("value")).alias("start"), end.alias("end"))
     rows = rows.withColumn("base", F.col("strict") & _valid(F.col("kind"), F.col("value")))
 
-    def overlaps_base(*keys: str) -> Column:
-        order = Window.partitionBy(*keys).orderBy("start", "end", "strict")
+    def overlaps_base() -> Column:
+        order = Window.partitionBy("row_key").orderBy("start", "end", "strict")
         before = F.max(F.when(F.col("base"), F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
         after = F.min(F.when(F.col("base"), F.col("start"))).over(order.rowsBetween(1, Window.unboundedFollowing))
         return F.coalesce(before > F.col("start"), F.lit(False)) | F.coalesce(after < F.col("end"), F.lit(False))
 
-    rows = rows.withColumn("covered", overlaps_base("row_key")).withColumn("positive", F.col("base") | overlaps_base("row_key", "kind"))
-    return rows.withColumn("sound", _sound()).withColumn("features", _feature_array())
+    return rows.withColumn("covered", overlaps_base())
+
+
+def _matches(text: Column) -> Column:
+    empty = F.filter(_found(F.lit("1.1.1.1"), "ip", True), lambda m: F.lit(False))
+    return F.concat(*[F.coalesce(_found(text, kind, strict), empty) for strict, kind in NEEDS])
 
 
-def _train(rows: DataFrame, precision: float, least_rows: int) -> tuple[float, list, dict[tuple[bool, str], float]]:
-    """The trees, fitted on two thirds of the documents, and a threshold for each form and kind from the others."""
-    fold = (F.pmod(F.xxhash64("row_key"), F.lit(3)) == 0).alias("calibrates")
-    known = rows.where("strict or not (sound or covered)").unionByName(_rewritten(rows))
-    seen = known.groupBy(fold, "strict", "kind", "features").agg(F.count("*").alias("n"), F.sum(F.col("positive").cast("long")).alias("p")).collect()
-    start, model = fit([Pattern(tuple(r["features"]), r["n"], r["p"]) for r in seen if not r["calibrates"]])
-    scored = {form: [(model_score(start, model, tuple(r["features"])), r["n"], r["p"]) for r in seen if r["calibrates"] and (r["strict"], r["kind"]) == form] for form in NEEDS}
-    wider = [x for (strict, _), examples in scored.items() if not strict for x in examples]
-    enough = lambda form: form[0] or sum(n for _, n, _ in scored[form]) >= least_rows
-    return start, model, {form: calibrated_threshold(scored[form] if enough(form) else wider, precision, least_rows) for form in NEEDS}
+def _known(rows: DataFrame, right: Column, source: str, calibrates: Column) -> DataFrame:
+    """Counts of examples by what the trees see of them."""
+    rows = rows.select("kind", _features(), right.alias("right"), calibrates.alias("calibrates"), F.lit(source).alias("source"))
+    return rows.groupBy("source", "kind", "features", "right", "calibrates").agg(F.count("*").alias("n"))
+
+
+def _train(rows: DataFrame, precision: float) -> tuple[float, list, dict[str, float]]:
+    """The trees, fitted on EXAMPLES and two thirds of the documents, and a threshold for each kind from the others."""
+    listed = F.array(*[F.struct(F.lit(t).alias("text"), F.lit(right).alias("right")) for right, texts in EXAMPLES.items() for t in texts])
+    shown = rows.sparkSession.range(0, 1, 1, 1).select(F.posexplode(listed).alias("row_key", "x")).select("row_key", "x.*")
+    shown = shown.select("right", F.explode(_matches(F.col("text"))).alias("m")).select("right", "m.*", F.col("m.gap").alias("before")).where("not strict")
+    fold = F.pmod(F.xxhash64("row_key"), F.lit(3)) == 0
+    known = _known(shown, F.col("right"), "shown", F.lit(None).cast("boolean"))
+    known = known.union(_known(_rewritten(rows), F.lit(True), "rewritten", fold)).union(_known(rows.where(~F.col("strict") & ~F.col("covered") & _impossible()), F.lit(False), "impossible", fold))
+    seen = known.collect()  # one row for each combination of features at most
+    wanted = len(EXAMPLES[True] + EXAMPLES[False])
+
+    def part(calibrates: bool) -> list[tuple[str, Pattern]]:
+        """Examples of one fold, each source weighted to the same total; shown ones belong to both."""
+        chosen = [r for r in seen if r["calibrates"] in (None, calibrates)]
+        total = {source: sum(r["n"] for r in chosen if r["source"] == source) for source in {r["source"] for r in chosen}}
+        weigh = lambda r: min(1.0, wanted / total[r["source"]]) * r["n"]
+        return [(r["kind"], Pattern(tuple(r["features"]), weigh(r), weigh(r) * r["right"])) for r in chosen]
+
+    start, model = fit([p for _, p in part(False)])
+    judged = [(kind, (model_score(start, model, p.features), p.rows, p.positive)) for kind, p in part(True)]
+    return start, model, {kind: calibrated_threshold([x for k, x in judged if k == kind], precision) for kind in WIDE}
 
 
 def _listed(spans: Column) -> Column:
@@ -147,19 +187,18 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(F.sort_array(spans), lambda s: F.concat_ws(":", F.get(name, s["k"]), s["start"], s["end"])), ",")
 
 
-def find_personal_data(docs: DataFrame, precision: float = 0.95, least_rows: int = 20) -> DataFrame:
+def find_personal_data(docs: DataFrame, precision: float = 0.95) -> DataFrame:
     """Per document the number of base spans of each kind, their checksum, and all spans as text."""
     scratch = Scratch(docs.sparkSession, "personal-data")
-    text = F.coalesce("text", F.lit(""))
-    empty = F.filter(_found(F.lit("1.1.1.1"), "ip", True), lambda m: F.lit(False))
-    found = F.concat(*[F.coalesce(_found(text, kind, strict), empty) for strict, kind in NEEDS])
+    found = _matches(F.coalesce("text", F.lit("")))
     docs = scratch.save(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), found.alias("found")), "found")
     rows = scratch.save(_candidates(docs), "candidates")
-    start, model, thresholds = _train(rows, precision, least_rows)
+    start, model, thresholds = _train(rows, precision)
 
-    least = F.coalesce(*[F.when((F.col("strict") == strict) & (F.col("kind") == kind), F.lit(x)) for (strict, kind), x in thresholds.items()])
-    score = score_column(start, model, [F.get("features", F.lit(i)) for i in range(len(_features()))])
-    added = rows.where("not base and not covered").where(score >= least)
+    least = F.coalesce(*[F.when(F.col("kind") == kind, F.lit(x)) for kind, x in thresholds.items()])
+    proposed = rows.where(~F.col("strict") & ~F.col("covered") & ~_impossible()).withColumn("features", _features())
+    score = score_column(start, model, [F.get("features", F.lit(i)) for i in range(FEATURES)])
+    added = proposed.where(score >= least).drop("features")
     earlier = Window.partitionBy("row_key").orderBy("start", F.desc("end"), "kind", "strict").rowsBetween(Window.unboundedPreceding, -1)
     added = added.withColumn("taken", F.max("end").over(earlier)).where("taken is null or taken <= start").drop("taken")
 

@@ -178,6 +178,16 @@ def test_common_forms_of_personal_data_are_found(spark):
     assert not any(found[i] for i in range(350, 410))
 
 
+@pytest.mark.parametrize("contacts", [0, 400])
+def test_numbers_that_only_look_like_contacts_stay(spark, contacts):
+    """The same answers beside few contacts and many.  All made up: reserved domains and unused numbers."""
+    wrong = ["We sold 200 300 4000 units", "rows 512 768 1024 wide", "Part number 555 123 4567", "we met @ home.It was late", "sizes 100 200 3000 mm", "10.0.0.256 and 4111 1111 1111 1112"]
+    right = {"mail jo (at) site (dot) org please": "email:5:27", "call 555-010-1234": "phone:5:17", "Tel: (555) 010-9876, ask Jo": "phone:5:19"}
+    many = [f"{['call', 'at', 'so'][i % 3]} +1 555 010 {1000 + i} or u{i}@site.example.org" for i in range(contacts)]
+    found = {r["doc_id"]: r["spans"] for r in find_personal_data(spark.createDataFrame(list(enumerate([*wrong, *right, *many])), "doc_id long, text string")).collect()}
+    assert [found[i] for i in range(len(wrong) + len(right))] == [""] * len(wrong) + list(right.values())
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([("1", prose(1, 12))], "item_id string, text string")
