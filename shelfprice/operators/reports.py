@@ -274,3 +274,22 @@ def price_range(catalog: DataFrame, history: DataFrame) -> DataFrame:
         .join(latest, "product_id")
         .withColumn("at_lowest", F.col("current_price") == F.col("lowest_price"))
     )
+
+
+def real_savings(catalog: DataFrame, history: DataFrame) -> DataFrame:
+    """What each current sale saves against the list price it claims, and against the price before the sale began.
+
+    Shops raise list prices to make a discount look deeper.  ``price_before`` is the
+    product's last price off sale, so neither sold-out rows nor price changes
+    during the sale move it; NULL if it was never shown off sale.  Both
+    percentages are whole numbers; ``real_pct`` is negative where the sale costs more than before.
+    """
+    row = F.struct(*ORD)
+    off_sale = F.col("sale_price").isNull() & F.col("price").isNotNull()
+    last = history.groupBy("product_id").agg(F.max(row).alias("_now"), F.max(F.when(off_sale, row)).alias("_before"))
+    sales = last.filter(F.col("_now.sale_price").isNotNull()).select("product_id", "_now.price", "_now.sale_price", F.col("_before.price").alias("price_before"))
+    return sales.join(catalog.select("product_id", "name"), "product_id").select(
+        "product_id", "name", "price", "sale_price", "price_before",
+        M.discount_pct(F.col("price"), F.col("sale_price")).alias("claimed_pct"),
+        M.discount_pct(F.col("price_before"), F.col("sale_price")).alias("real_pct"),
+    )

@@ -350,6 +350,12 @@ def price_range(spark, folder):
     return reports.price_range(store.catalog(), store.history())
 
 
+def real_savings(spark, folder):
+    """What each current sale saves against the price before it began, over the full store."""
+    store = full_store(spark, folder)
+    return reports.real_savings(store.catalog(), store.history())
+
+
 def sale_periods(spark, folder):
     """When each product was on sale, for how long and how deep, over the full store."""
     return timeline.sale_periods(full_store(spark, folder).history())

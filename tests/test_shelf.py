@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 from shelfprice import schemas as S
+from shelfprice.operators.reports import real_savings
 from shelfprice.operators.shelf import off_shelf_products, unmatched_watchlist
 from shelfprice.operators.timeline import sale_periods
 from shelfprice.sources import api
@@ -31,6 +32,19 @@ def test_sale_periods(spark):
     assert sale_periods(spark.createDataFrame([], S.HISTORY)).count() == 0
 
 
+def test_real_savings(spark):
+    rows = [  # product, day, price, sale price
+        ("a", 1, "10.00", None), ("a", 2, None, None), ("a", 3, "16.00", "8.00"), ("a", 4, "20.00", "9.00"),  # list price raised twice
+        ("b", 1, "5.00", None), ("b", 2, "12.00", "6.00"), ("c", 1, None, "3.00"), ("d", 1, "8.00", "4.00"), ("d", 2, "8.00", None), ("e", 1, "0.00", None), ("e", 2, "0.00", "0.00"),
+    ]
+    history = spark.createDataFrame([(k, d, _at(d), 1, 0, p and D(p), s and D(s)) for k, d, p, s in rows], S.HISTORY)
+    catalog = spark.createDataFrame([(k, k.upper()) for k in "abcde"], "product_id string, name string")
+    assert sorted(tuple(r) for r in real_savings(catalog, history).collect()) == [
+        ("a", "A", D("20.00"), D("9.00"), D("10.00"), 55, 10), ("b", "B", D("12.00"), D("6.00"), D("5.00"), 50, -20),
+        ("c", "C", None, D("3.00"), None, None, None), ("e", "E", D("0.00"), D("0.00"), D("0.00"), None, None),
+    ]
+
+
 def test_off_shelf_products(spark):
     catalog = spark.createDataFrame(
         [("1", "Gin"), ("2", f"Old{NBSP} Rum "), ("3", "gin"), ("4", "Rye"), ("5", f"Dry  {NBSP}Sake")], "product_id string, name string"
