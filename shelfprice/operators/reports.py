@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfprice.functions import money as M
 from shelfprice.functions.dates import utc_date
-from shelfprice.functions.order import ORD, last_in_ord, ord_asc
+from shelfprice.functions.order import ORD, last_in_ord
 
 HISTORY_COLS = ["product_id", "run_id", "observed_at", "page_id", "position", "price", "sale_price"]
 DEAL_COLS = ["product_id", "name", "link", "price", "sale_price", "discount_pct"]
