@@ -66,7 +66,10 @@ def test_packed_pieces_hold_the_tokens(spark):
 
 def test_shards_are_even_and_keep_equal_texts_together(spark):
     texts = [prose(k, random.Random(k).randint(1, 200)) for k in range(600)] + ["same text"] * 300 + [None, "", None]
-    rows = assign_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 6).collect()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for clash in ("bytes", "group", "shard", "size", "slot"):
+        docs = docs.withColumn(clash, F.lit("clashes"))
+    rows = assign_shards(docs, 6).collect()
     assert len(rows) == len(texts)
     shard = {r["doc_id"]: r["shard"] for r in rows}
     assert len({shard[k] for k in range(600, 900)}) == 1 and shard[900] == shard[902]
@@ -81,7 +84,22 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
 
 
 def test_largest_groups_go_to_the_least_loaded_shard():
-    assert schedule({"a": 7, "b": 5, "c": 4, "d": 3}, 2) == {"a": 0, "b": 1, "c": 1, "d": 0}
+    assert schedule({7: 1, 5: 1, 4: 1, 3: 1}, 2) == {7: {0: 1}, 5: {1: 1}, 4: {1: 1}, 3: {0: 1}}
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_groups_of_one_size_are_placed_as_if_one_by_one(seed):
+    rng = random.Random(seed)
+    shards = rng.randint(1, 7)
+    counts = {rng.choice([rng.randint(1, 20), rng.randint(1, 3000)]): rng.choice([1, 2, rng.randint(1, 400)]) for _ in range(rng.randint(0, 12))}
+    loads, expected = [0] * shards, {}
+    for size in sorted(counts, reverse=True):
+        taken = expected.setdefault(size, defaultdict(int))
+        for _ in range(counts[size]):
+            shard = loads.index(min(loads))
+            loads[shard] += size
+            taken[shard] += 1
+    assert schedule(counts, shards) == expected
 
 
 @pytest.mark.parametrize("n", [2, 4, 6, 12])
