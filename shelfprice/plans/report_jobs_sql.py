@@ -45,6 +45,29 @@ MALFORMED_RESPONSES_SQL = """SELECT response_id, body FROM api_responses
 WHERE status = 200 AND NOT coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT'
   AND json_type(body, '$.products') = 'ARRAY' END, false)"""
 
+CURRENT_STOCK_SQL = f"""WITH readable AS (
+  SELECT * FROM api_responses
+  WHERE status = 200 AND coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT'
+    AND json_type(body, '$.products') = 'ARRAY' END, false)),
+checks AS (
+  SELECT DISTINCT location_id, id, requested_at, response_id
+  FROM (SELECT location_id, requested_at, response_id, unnest(requested_ids) AS id FROM readable)
+  WHERE id IS NOT NULL),
+last_checks AS (
+  SELECT * FROM checks
+  QUALIFY row_number() OVER (PARTITION BY location_id, id ORDER BY requested_at DESC, response_id DESC) = 1),
+elements AS (
+  SELECT response_id, unnest(json_extract(body, '$.products[*]')) AS e,
+    generate_subscripts(json_extract(body, '$.products[*]'), 1) AS place
+  FROM readable),
+stocked AS (
+  SELECT response_id, {_json_int('id', 'BIGINT')} AS id, {_json_int('quantity', 'INTEGER')} AS quantity,
+    json_extract_string(e, '$.title') AS title, {_json_text('offer')} AS offer, {_json_text('price')} AS price
+  FROM elements WHERE {_json_int('quantity', 'INTEGER')} > 0
+  QUALIFY row_number() OVER (PARTITION BY response_id, {_json_int('id', 'BIGINT')} ORDER BY place) = 1)
+SELECT location_id, id, requested_at AS checked_at, stocked.response_id IS NOT NULL AS in_stock, quantity, title, offer, price
+FROM last_checks LEFT JOIN stocked USING (response_id, id)"""
+
 
 def _esc(x: str) -> str:
     return f"coalesce(replace(replace(replace(replace(CAST({x} AS VARCHAR), '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '\"', '&quot;'), 'n/a')"

@@ -7,6 +7,7 @@ what readers see, so a version that breaks off stays invisible and can be writte
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable
 
@@ -14,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfprice.sources.paths import names_in, publish_text, read_text
+
 Manifest = dict[int, int]
 
 
 class Buckets:
     """A bucketed table; ``count`` is chosen so that one bucket fits in a task, and then stays."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: str, count: int):
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, key: str, count: int):
         self.spark, self.folder, self.schema, self.key, self.count = spark, folder, schema, key, count
 
     def bucket(self) -> F.Column:
@@ -43,3 +46,29 @@ class Buckets:
         path = os.path.join(self.folder, f"version={version}")
         merged.select("bucket", self.key, *columns).write.mode("overwrite").partitionBy("bucket").parquet(path)
         return manifest | {b: version for b in touched}
+
+
+class Commits:
+    """Manifests of one bucketed table, a file ``V.json`` for each version; the newest one counts."""
+
+    def __init__(self, folder: str, table: Buckets):
+        self.folder, self.table = folder, table
+
+    def _file(self, version: int) -> str:
+        return os.path.join(self.folder, f"{version}.json")
+
+    def last(self) -> int:
+        """The newest committed version, or -1."""
+        names = names_in(self.table.spark, self.folder)
+        return max((int(n.removesuffix(".json")) for n in names if not n.startswith(".")), default=-1)
+
+    def manifest(self) -> Manifest:
+        last = self.last()
+        if last < 0:
+            return {}
+        commit = json.loads(read_text(self.table.spark, self._file(last)))
+        self.table.count = commit["buckets"]
+        return {int(bucket): version for bucket, version in commit["state"].items()}
+
+    def publish(self, version: int, files: Manifest) -> None:
+        publish_text(self.table.spark, self._file(version), json.dumps({"buckets": self.table.count, "state": files}))
