@@ -368,6 +368,13 @@ def off_shelf_products(spark, folder):
     return shelf.off_shelf_products(store.catalog(), store.snapshot(), seen)
 
 
+def renamed_products(spark, folder):
+    """Stored products that probably go on under a new name, and how many subscribers still watch the old one."""
+    store = full_store(spark, folder)
+    seen = store.cards_of_runs("observations").unionByName(store.cards_of_runs("rejects"))
+    return shelf.renamed_products(store.catalog(), store.history(), seen, _t(spark, folder, "watchlist"))
+
+
 def unmatched_watchlist(spark, folder):
     """Watchlist entries that no stored product can ever meet, with the products probably meant."""
     return shelf.unmatched_watchlist(full_store(spark, folder).catalog(), _t(spark, folder, "watchlist"))

@@ -1,11 +1,12 @@
 """Sale periods, restocks, products gone from the shelf and watched names without a product, on made-up rows."""
 
 import datetime as dt
+import random
 from decimal import Decimal as D
 
 from shelfprice import schemas as S
 from shelfprice.operators.reports import real_savings
-from shelfprice.operators.shelf import off_shelf_products, unmatched_watchlist
+from shelfprice.operators.shelf import off_shelf_products, renamed_products, unmatched_watchlist
 from shelfprice.operators.timeline import sale_periods
 from shelfprice.sources import api
 
@@ -59,6 +60,39 @@ def test_off_shelf_products(spark):
     assert off_shelf_products(catalog, prices, seen.limit(0)).count() == 0
 
 
+def test_renamed_products(spark):
+    catalog = spark.createDataFrame(
+        [("1", "Old Rum", 1), ("2", f"RUM{NBSP}old 750ml", 5), ("3", "old rum XO", 4), ("4", "Rum", 9), ("5", " ", 1), ("6", "Gin", 2), ("7", "Gin Dry", 3)],
+        "product_id string, name string, first_run_id bigint",
+    )
+    history = spark.createDataFrame([("1", 2), ("6", 3)], "product_id string, run_id bigint")
+    seen = spark.createDataFrame([(3, "Old Rum"), (7, "old rum"), (3, "old rum XO"), (6, None)], "run_id bigint, name string")
+    watchlist = spark.createDataFrame([(1, "OLD RUM", D(1)), (1, "old rum", None), (2, "Old Rum", D(2)), (3, "Rum", D(1))], S.WATCHLIST)
+    got = sorted(tuple(r) for r in renamed_products(catalog, history, seen, watchlist).collect())
+    assert got == [
+        ("1", "Old Rum", 3, "2", f"RUM{NBSP}old 750ml", 5, 2),
+        ("2", f"RUM{NBSP}old 750ml", 5, "4", "Rum", 9, 0),
+        ("3", "old rum XO", 4, "4", "Rum", 9, 0),
+    ]
+
+
+def test_renamed_products_are_those_of_comparing_all_names(spark):
+    rng = random.Random(3)
+    names = {" ".join(rng.choices("abcdefg", k=rng.randint(1, 4))) for _ in range(120)}
+    rows = [(str(i), name, rng.randint(1, 30)) for i, name in enumerate(sorted(names))]
+    expected = {}
+    for a, old, last in rows:
+        after = [(run, b) for b, new, run in rows if run > last and (set(old.split()) <= set(new.split()) or set(new.split()) <= set(old.split()))]
+        if after:
+            expected[a] = min(after)
+    empty = lambda schema: spark.createDataFrame([], schema)
+    got = renamed_products(
+        spark.createDataFrame(rows, "product_id string, name string, first_run_id bigint"),
+        empty("product_id string, run_id bigint"), empty("run_id bigint, name string"), empty(S.WATCHLIST),
+    )
+    assert {r["product_id"]: (r["new_run_id"], r["new_product_id"]) for r in got.collect()} == expected
+
+
 def test_unmatched_watchlist(spark):
     catalog = spark.createDataFrame([("Añejo Gin",), (f"AÑEJO{NBSP}gin",), ("Rye",)], "name string")
     watchlist = spark.createDataFrame(
