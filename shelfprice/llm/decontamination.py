@@ -8,9 +8,10 @@ matches join into the longest ones, reported with their place.  Suffixes that
 don't open with the first words of any benchmark suffix can't match and are
 left out of the sort.
 
-The benchmark goes to the tasks in blocks of at most ``block_bytes`` of text,
-so what a task holds is bounded whatever the size of the benchmark; each block
-is one more step over the same rows.  Documents are never shuffled.
+The benchmark goes to the tasks in blocks of about ``block_bytes`` of text, one
+after another: between two blocks the rows are written and read back.  So the driver and
+each task hold the index of one block, about 20 times its text, whatever the size of
+the benchmark.  Documents are never shuffled.
 
 Cases: a null text has no words.  A benchmark item of fewer than ``window``
 words, but not none, is matched as one window of its own length.  Repeated
@@ -21,7 +22,7 @@ item without an id is searched like any other, but isn't among the counted items
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,11 +30,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.llm.scratch import small_batches
+from shelfprice.llm.scratch import Scratch
 from shelfprice.llm.words import ALNUM, LOWER, Words, slices, windows, words_of
 
 SHARD_BYTES = 1 << 20
 MATCH = "array<struct<item_id: string, item_word: int, doc_word: int, n_words: int>>"
+BLOCK_BYTES = 1 << 23
 _FILTER_BITS = 22
 
 
@@ -167,31 +169,35 @@ def _search(block: Block, last: bool):
     return run
 
 
-def benchmark_blocks(items: DataFrame, window: int, block_bytes: int) -> Iterator[Block]:
-    """Indexes of the benchmark, each over at most about ``block_bytes`` of text (or one longer item)."""
-    small_batches(items.sparkSession)
+def _with_each_block(rows: DataFrame, items: DataFrame, window: int, block_bytes: int, step: Callable[[DataFrame, Block, bool], DataFrame]) -> DataFrame:
+    """Takes ``rows`` through ``step`` for every block of the benchmark; the last argument says if it is the last one.
+
+    A block has about ``block_bytes`` of text, or one longer item.
+    """
+    scratch = Scratch(items.sparkSession, "decontamination")
     items = items.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null").distinct()
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     n = size // block_bytes + 1
     for k in range(n):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == k).collect()
-        yield index_items([r[0] for r in rows], [r[1] for r in rows], window)
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == k).collect()
+        rows = step(rows, index_items([r[0] for r in own], [r[1] for r in own], window), k == n - 1)
+        if k < n - 1:
+            rows = scratch.save(rows, f"block-{k}")
+        if 0 < k < n - 1:
+            scratch.drop(f"block-{k - 1}")
+    return rows
 
 
-def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = 10, block_bytes: int = 1 << 25) -> DataFrame:
+def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per document: its words, hit words, matched items, and the longest verbatim matches with their places."""
     found = docs.select("doc_id", "text", F.lit(None).cast("binary").alias("hits"), F.lit(None).cast(MATCH).alias("matches"))
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    blocks = list(benchmark_blocks(items, window, block_bytes))
-    for k, block in enumerate(blocks):
-        if k < len(blocks) - 1:
-            found = found.mapInArrow(_search(block, False), f"doc_id {doc_id}, text string, hits binary, matches {MATCH}")
-        else:
-            found = found.mapInArrow(_search(block, True), f"doc_id {doc_id}, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, longest_match long, matches {MATCH}")
-    return found
+    state = f"doc_id {doc_id}, text string, hits binary, matches {MATCH}"
+    report = f"doc_id {doc_id}, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, longest_match long, matches {MATCH}"
+    return _with_each_block(found, items, window, block_bytes, lambda rows, block, last: rows.mapInArrow(_search(block, last), report if last else state))
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10, block_bytes: int = 1 << 25) -> DataFrame:
+def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The documents, all columns as they are, that hold no benchmark passage."""
 
     def clean(block: Block):
@@ -204,9 +210,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10, block
 
         return run
 
-    for block in benchmark_blocks(items, window, block_bytes):
-        docs = docs.mapInArrow(clean(block), docs.schema)
-    return docs
+    return _with_each_block(docs, items, window, block_bytes, lambda rows, block, _: rows.mapInArrow(clean(block), docs.schema))
 
 
 def contamination_report(spark, folder: str) -> DataFrame:

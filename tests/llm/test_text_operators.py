@@ -88,8 +88,9 @@ def test_benchmark_passages_are_found(spark, docs):
         assert (found[9]["n_hit"], found[9]["n_items"], found[9]["longest_match"], found[9]["matches"][0]["doc_word"]) == (20, 1, 20, 50)
         assert (found[11]["n_hit"], found[4]["n_hit"], found[4]["items_sha256"]) == (40, 2, hashlib.sha256(b"8").hexdigest())
         assert not any(found[k]["contaminated"] for k in (0, 1, 2, 5, 16)) and found[0]["n_words"] == 0
-    kept = drop_contaminated(docs, items)
-    assert kept.columns == docs.columns and kept.count() == docs.count() - 4
+    for block_bytes in (1 << 25, 60):
+        kept = drop_contaminated(docs, items, block_bytes=block_bytes)
+        assert kept.columns == docs.columns and kept.count() == docs.count() - 4
     assert drop_contaminated(docs, items.limit(0)).count() == docs.count()
 
 
