@@ -11,11 +11,15 @@ none is missed, and about a tenth of all windows is looked up.  On the last
 level every window that is left is looked up.
 
 Windows meet by hash.  Each map step first merges the equal windows of its slice of text
-into one row, so a window that stands in a third of all documents sends one row
-for each slice.  A text travels once; those without a candidate are finished then.
+into one row.  Those rows are written; an aggregation, combined before its shuffle,
+finds the hashes that stand in more than one place, and a join takes them back to
+their rows.  So a window that stands in a third of all documents is never gathered in
+one task.  Texts without a candidate are finished with the first level.
 
 Cases: null texts have no words.  Texts shorter than ``window`` stay whole.
-Repeated rows count as separate places, so both lose what they share.
+Repeated rows count as separate places, so both lose what they share.  Very long texts are
+searched whole.  Columns other than ``doc_id`` and ``text`` are ignored, whatever their
+names.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.llm.scratch import Scratch
@@ -106,11 +110,12 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1].astype(np.int32))], ["owner", "place"])
 
 
-def _repeated(texts: DataFrame, window: int, length: int) -> DataFrame:
+def _repeated(texts: DataFrame, window: int, length: int, scratch: Scratch) -> DataFrame:
     """Per text (``owner``) the places of its looked-up windows that stand elsewhere too."""
-    found = texts.mapInArrow(_look_up(window, length), "hash long, places binary")
-    rows = F.count("*").over(Window.partitionBy("hash"))
-    found = found.withColumn("rows", rows).where("rows > 1 or octet_length(places) > 16").select("places")
+    found = scratch.save(texts.mapInArrow(_look_up(window, length), "hash long, places binary"), f"windows-{length}")
+    places = F.sum(F.octet_length("places") / F.lit(16)).alias("n_places")
+    again = scratch.save(found.groupBy("hash").agg(places).where("n_places > 1").select("hash"), f"repeated-{length}")
+    found = found.join(again, "hash").select("places")
     return found.mapInArrow(_places, "owner long, place int").groupBy("owner").agg(F.collect_list("place").alias("found"))
 
 
@@ -178,15 +183,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, keep_text: bool
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     done, steps = [], levels(window)
     for k, length in enumerate(steps[:-1]):
-        found = _repeated(texts.drop("doc_id"), window, length)
+        found = _repeated(texts.drop("doc_id"), window, length, scratch)
         joined = texts.join(found, F.col("row_key") == F.col("owner"), "left").drop("row_key", "owner")
         name = f"level-{length}"
         level = scratch.save(joined.mapInArrow(_narrow(window, length, keep_text), state).withColumn("row_key", F.monotonically_increasing_id()), name)
+        scratch.drop(f"windows-{length}")
+        scratch.drop(f"repeated-{length}")
         done.append(level.where("possible is null").selectExpr("doc_id", "n_words", "0L as n_removed", "kept_sha256", "text as kept_text"))
         texts = level.where("possible is not null").select("doc_id", "text", "possible", "row_key")
         if texts.isEmpty():
             break
-    found = _repeated(texts.drop("doc_id"), window, window)
+    found = _repeated(texts.drop("doc_id"), window, window, scratch)
     joined = texts.join(found, F.col("row_key") == F.col("owner"), "left")
     out = joined.select("doc_id", "text", "found").mapInArrow(_remove(window, keep_text), report)
     for rows in done:
