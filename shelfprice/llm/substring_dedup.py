@@ -113,8 +113,8 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _repeated(texts: DataFrame, window: int, length: int, scratch: Scratch) -> DataFrame:
     """Per text (``owner``) the places of its looked-up windows that stand elsewhere too."""
     found = scratch.save(texts.mapInArrow(_look_up(window, length), "hash long, places binary"), f"windows-{length}")
-    places = F.sum(F.octet_length("places") / F.lit(16)).alias("n_places")
-    again = scratch.save(found.groupBy("hash").agg(places).where("n_places > 1").select("hash"), f"repeated-{length}")
+    size = F.sum(F.octet_length("places")).alias("size")  # 16 bytes for each place
+    again = scratch.save(found.groupBy("hash").agg(size).where("size > 16").select("hash"), f"repeated-{length}")
     found = found.join(again, "hash").select("places")
     return found.mapInArrow(_places, "owner long, place int").groupBy("owner").agg(F.collect_list("place").alias("found"))
 
