@@ -176,7 +176,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, keep_text: bool
     ``kept_text`` is the text that is left: the words joined by spaces, or the
     whole text as it was if nothing is removed; null without ``keep_text``.
     """
-    scratch = Scratch(docs.sparkSession, "substring-dedup")
+    scratch = Scratch(docs.sparkSession, "substring-dedup", "zstd")
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     report = f"doc_id {doc_id}, n_words long, n_removed long, kept_sha256 string, kept_text string"
     state = f"doc_id {doc_id}, text string, possible binary, n_words long, kept_sha256 string"
