@@ -32,15 +32,15 @@ def small_batches(spark: SparkSession) -> None:
 class Scratch:
     """Tables of one job run, below a new folder of its own."""
 
-    def __init__(self, spark: SparkSession, job: str, compression: str = "snappy"):
+    def __init__(self, spark: SparkSession, job: str):
         small_batches(spark)
-        self.spark, self.compression = spark, compression
+        self.spark = spark
         self.root = f"{work_root(spark).rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
         """Writes a table and returns it as read from its files."""
         path = f"{self.root}/{name}"
-        df.write.option("compression", self.compression).parquet(path)
+        df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, name: str) -> None:
