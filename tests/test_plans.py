@@ -35,3 +35,9 @@ def test_scans_are_pruned_and_filtered(spark, tiny_dir):
     # The catalog scan reads only the columns the report and the validation need.
     deals = _plan(L.top_deals(spark, tiny_dir))
     assert "ReadSchema: struct<product_id:string,name:string,link:string,first_run_id:bigint>" in deals
+
+
+def test_card_copies_are_removed_after_the_shuffle(spark, tiny_dir):
+    # Leaves come last: nothing may collect all of a task's landed rows before they are dealt out.
+    plan = _plan(IJ.card_observations(spark, tiny_dir))
+    assert plan.rindex("Aggregate") < plan.rindex("Exchange hashpartitioning(run_id")
