@@ -1,4 +1,4 @@
-"""Intermediate tables in the session's shared folder, and the size of batches for Python.
+"""Intermediate tables in the session's shared folder.
 
 Jobs that read a result more than once, or that join a pre-aggregated table
 back to its input, first write it as Parquet.  That cuts the lineage (a lost
@@ -13,20 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfprice.session import work_root
-
-BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "2000", "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
-
-
-def small_batches(spark: SparkSession) -> None:
-    """Hands rows to Python a few MB at a time, unless the session sets its own sizes.
-
-    Spark's default of 10,000 rows takes tens of MB of texts, several times over,
-    in each task, and executors keep that memory for good.
-    """
-    for name, value in BATCHES.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+from shelfprice.session import small_batches, work_root
 
 
 class Scratch:

@@ -41,3 +41,10 @@ def test_card_copies_are_removed_after_the_shuffle(spark, tiny_dir):
     # Leaves come last: nothing may collect all of a task's landed rows before they are dealt out.
     plan = _plan(IJ.card_observations(spark, tiny_dir))
     assert plan.rindex("Aggregate") < plan.rindex("Exchange hashpartitioning(run_id")
+
+
+def test_pages_reach_python_in_small_batches(spark, tiny_dir):
+    size = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(size)
+    IJ.page_rejects(spark, tiny_dir)
+    assert spark.conf.get(size) == "4m"
