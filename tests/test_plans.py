@@ -48,3 +48,11 @@ def test_pages_reach_python_in_small_batches(spark, tiny_dir):
     spark.conf.unset(size)
     IJ.page_rejects(spark, tiny_dir)
     assert spark.conf.get(size) == "4m"
+
+
+def test_card_ingest_keeps_no_copy_of_all_cards(spark, tiny_dir):
+    class Planned:
+        def ingest(self, observations, rejects, markers):
+            return _plan(observations) + _plan(rejects)
+
+    assert "InMemoryTableScan" not in IJ.ingest_cards_into(Planned(), spark, tiny_dir)
