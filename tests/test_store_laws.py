@@ -146,3 +146,19 @@ def test_a_run_rewrites_only_buckets_with_changes(spark, tiny_dir):
     assert len(before) > 2 and [b for b in after if after[b] != before[b]] == [b for b in after if after[b] == last + 1] and list(after.values()).count(last + 1) == 1
     assert store.snapshot().where(F.col("run_id") == last + 1).count() == 1
     assert store.catalog().count() == store.products().count() == IJ.catalog_products(spark, tiny_dir).count()
+
+
+def test_a_stored_row_between_two_equal_observations_counts(spark):
+    """A lamp made up for this test costs 5, then 7 by the imported log, then 5 again; only the last is a change."""
+    at = "timestamp'2024-01-0{} 08:00:00' as observed_at, {} as page_id, 0 as position, cast({} as decimal(12,2)) as price, cast(null as decimal(12,2)) as sale_price"
+    catalog = spark.sql("select '1' as product_id, 'Made-up lamp' as name, '' as category, 'l' as link, 1L as first_run_id")
+    log = spark.sql(f"select '1' as product_id, 1L as run_id, {at.format(1, '1L', 5)} union all select '1', 1L, {at.format(3, '1L', 7)}")
+    runs = spark.sql("select id as run_id, timestamp'2024-01-01' as started_at, 'u' as username, 'cron' as execution_context from range(1, 5)")
+    seen = " union all ".join(f"select {run}L as run_id, 'Made-up lamp' as name, '' as category, 'l' as link, {at.format(day, '1L', 5)}" for run, day in [(2, 2), (3, 4), (4, 5)])
+    observations = spark.sql(seen)
+    marked = CH.with_repeats(observations)
+    assert sorted((r["run_id"], r["repeats"]) for r in marked.select("run_id", F.coalesce("repeats", F.lit(False)).alias("repeats")).collect()) == [(2, False), (3, True), (4, True)]
+    store = IJ.Store(spark, IJ.fresh_folder(spark, "store"))
+    store.import_legacy(catalog, log, runs.filter("run_id = 1"))
+    added = store.ingest(observations, None, runs.withColumnRenamed("started_at", "observed_at"))
+    assert [(r["run_id"], r["reason"]) for r in added.collect()] == [(3, "changed")]
