@@ -150,3 +150,15 @@ def test_repeated_new_name_in_one_run_is_one_product(spark):
     resolved = C.resolve_products(twice, fixture.empty_catalog(spark))
     assert resolved.filter(F.col("name") == "echo").select("product_id").distinct().count() == 1
     assert C.new_products(twice, fixture.empty_catalog(spark)).filter(F.col("name") == "echo").count() == 1
+
+
+def test_repeats_are_dropped_before_rows_are_put_in_order(spark, monkeypatch):
+    """Of ten equal prices made up for this test, all in one week, only the first is compared across days."""
+    rows = spark.range(10).selectExpr(
+        "'p' as product_id", "id as run_id", "timestamp'2024-01-01' + make_interval(0, 0, 0, 0, cast(id * 12 as int)) as observed_at", "id as page_id",
+        "0 as position", "cast(5 as decimal(12,2)) as price", "cast(null as decimal(12,2)) as sale_price",
+    )
+    compared, scan = [], CH.with_previous
+    monkeypatch.setattr(CH, "with_previous", lambda df, *rest: compared.append(df.count()) or scan(df, *rest))
+    assert [r["run_id"] for r in CH.compact_history(rows).collect()] == [0]
+    assert compared == [1]
