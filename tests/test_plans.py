@@ -4,6 +4,7 @@ import pytest
 
 from shelfprice.plans import ingest_jobs as IJ
 from shelfprice.plans import legacy_reports as L
+from shelfprice.sources import cards
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonMapInArrow", "MapInArrow")
 
@@ -43,6 +44,14 @@ def test_card_copies_are_removed_after_the_shuffle(spark, tiny_dir):
     assert plan.rindex("Aggregate") < plan.rindex("Exchange hashpartitioning(run_id")
 
 
+def test_tasks_hold_a_bounded_number_of_cards(spark, tiny_dir, monkeypatch):
+    """Spark would pack these few rows into one task; cards are dealt out by their number instead."""
+    landed, runs = IJ._t(spark, tiny_dir, "card_texts"), IJ._runs(spark, tiny_dir)
+    monkeypatch.setattr(cards, "TASK_ROWS", landed.count() // 20)
+    for found in (cards.card_observations(landed, runs), cards.marked_observations(landed, runs)):
+        assert found.rdd.getNumPartitions() >= 20
+
+
 def test_pages_reach_python_in_small_batches(spark, tiny_dir):
     size = "spark.sql.execution.arrow.maxBytesPerBatch"
     spark.conf.unset(size)
