@@ -65,3 +65,19 @@ def test_card_ingest_keeps_no_copy_of_all_cards(spark, tiny_dir):
             return _plan(observations) + _plan(rejects)
 
     assert "InMemoryTableScan" not in IJ.ingest_cards_into(Planned(), spark, tiny_dir)
+
+
+def _without_broadcasts(spark, job, *args) -> str:
+    """The plan of a job whose catalog is too large to send to every task."""
+    size = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "-1")
+    try:
+        return _plan(job(spark, *args))
+    finally:
+        spark.conf.set(size, before)
+
+
+def test_observations_are_reduced_by_name_before_they_meet_the_catalog(spark, tiny_dir):
+    plan = _without_broadcasts(spark, IJ.new_products, tiny_dir)
+    assert plan.index("LeftAnti") < plan.index("Aggregate")
