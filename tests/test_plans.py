@@ -81,3 +81,8 @@ def _without_broadcasts(spark, job, *args) -> str:
 def test_observations_are_reduced_by_name_before_they_meet_the_catalog(spark, tiny_dir):
     plan = _without_broadcasts(spark, IJ.new_products, tiny_dir)
     assert plan.index("LeftAnti") < plan.index("Aggregate")
+
+
+def test_observations_are_not_sorted_to_find_their_products(spark, tiny_dir):
+    plan = _without_broadcasts(spark, IJ.resolve_products, tiny_dir)
+    assert "ShuffledHashJoin" in plan[:plan.index("LeftOuter")]
