@@ -162,3 +162,21 @@ def test_a_stored_row_between_two_equal_observations_counts(spark):
     store.import_legacy(catalog, log, runs.filter("run_id = 1"))
     added = store.ingest(observations, None, runs.withColumnRenamed("started_at", "observed_at"))
     assert [(r["run_id"], r["reason"]) for r in added.collect()] == [(3, "changed")]
+
+
+def test_messages_get_the_latest_prices_with_their_run(spark):
+    """A lamp made up for this test costs 5, then 4; messages see the new price before the run is committed."""
+    row = "select {0}L as run_id, timestamp'2024-01-0{0} 08:00:00' as observed_at, 1L as page_id, 0 as position, {1}, cast({2} as decimal(12,2)) as price, cast(null as decimal(12,2)) as sale_price"
+    catalog = spark.sql("select '1' as product_id, 'Made-up lamp' as name, '' as category, 'l' as link, 1L as first_run_id")
+    runs = spark.sql("select id as run_id, timestamp'2024-01-01' as started_at, 'u' as username, 'cron' as execution_context from range(1, 3)")
+    store = IJ.Store(spark, IJ.fresh_folder(spark, "store"))
+    store.import_legacy(catalog, spark.sql(row.format(1, "'1' as product_id", 5)), runs.filter("run_id = 1"))
+    seen = []
+
+    def messages(catalog, latest, history, runs):
+        seen.extend([catalog.count(), history.count(), [(r["run_id"], int(r["price"])) for r in latest.collect()]])
+        return spark.sql("select 1L as subscriber_id, 'sms' as channel, 's' as subject, 'b' as body")
+
+    observed = spark.sql(row.format(2, "'Made-up lamp' as name, '' as category, 'l' as link", 4))
+    store.ingest_one(2, observed, None, runs.filter("run_id = 2").withColumnRenamed("started_at", "observed_at"), messages=messages)
+    assert seen == [1, 2, [(2, 4)]]
