@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfprice.operators import changes as CH
 from shelfprice.plans import ingest_jobs as IJ
+from shelfprice.session import SCAN_SIZE, small_scans
+from shelfprice.sources import tables
+from shelfprice.sources.cards import marked_observations
 from tests.helpers import duck
 
 
@@ -180,3 +183,24 @@ def test_messages_get_the_latest_prices_with_their_run(spark):
     observed = spark.sql(row.format(2, "'Made-up lamp' as name, '' as category, 'l' as link", 4))
     store.ingest_one(2, observed, None, runs.filter("run_id = 2").withColumnRenamed("started_at", "observed_at"), messages=messages)
     assert seen == [1, 2, [(2, 4)]]
+
+
+def test_store_build_sorts_cards_before_their_shuffle(spark, tiny_dir):
+    """Sorted by name first, since equal names and links side by side take half the space in a shuffle."""
+    cards = tables.read_table(spark, tiny_dir, "card_texts")
+    plan = marked_observations(cards, tables.read_scrape_runs(spark, tiny_dir))._jdf.queryExecution().optimizedPlan().toString()
+    dealt, sort = plan.index("RepartitionByExpression"), plan.rindex("Sort [name")
+    assert dealt < sort
+
+
+def test_small_scans_hold_only_meanwhile(spark):
+    with small_scans(spark):
+        assert spark.conf.get(SCAN_SIZE) == "16m"
+    assert spark.conf.get(SCAN_SIZE, None) is None
+    spark.conf.set(SCAN_SIZE, "32m")
+    try:
+        with small_scans(spark):
+            assert spark.conf.get(SCAN_SIZE) == "32m"
+        assert spark.conf.get(SCAN_SIZE) == "32m"
+    finally:
+        spark.conf.unset(SCAN_SIZE)
