@@ -30,13 +30,12 @@ def best_time_to_buy(catalog: DataFrame, history: DataFrame, as_of, wait_days: i
     starts = rows.filter(
         F.col("sale_price").isNotNull() & (~F.col("_has_prev") | F.col("_prev_sale_price").isNull())
     ).select("product_id", "observed_at")
-    gaps = with_previous(starts, "product_id", ["observed_at"], order=["observed_at"]).withColumn(
-        "_gap_days",
-        F.when(F.col("_has_prev"), (F.unix_micros("observed_at") - F.unix_micros("_prev_observed_at")) / 86_400_000_000.0),
-    )
-    cadence = gaps.groupBy("product_id").agg(
+    # The gaps between n starts add up to the time from the first to the last, so their mean needs no order.
+    span = F.unix_micros(F.max("observed_at")) - F.unix_micros(F.min("observed_at"))
+    gaps = F.count("observed_at") - 1
+    cadence = starts.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("sale_starts"),
-        F.avg("_gap_days").alias("avg_days_between_sales"),
+        F.when(gaps > 0, span / gaps / 86_400_000_000.0).alias("avg_days_between_sales"),
         F.max("observed_at").alias("last_sale_start"),
         F.mode(F.date_format(utc_date("observed_at"), "EEEE"), deterministic=True).alias("usual_sale_weekday"),
     )

@@ -20,3 +20,19 @@ def test_scan_matches_a_plain_window(spark, tiny_dir):
         F.lead("run_id").over(w).isNotNull().alias("_has_next"), F.lead("observed_at").over(w).alias("_next_observed_at"), F.row_number().over(w).alias("_seq"),
     )
     assert sorted(found.collect(), key=str) == sorted(plain.collect(), key=str)
+
+
+def _shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_scan_shuffles_rows_once(spark):
+    """One shuffle for the rows, and three for the days: to sum them up, to put them in order, to bring them back."""
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        rows = spark.range(9).select((F.col("id") % 3).alias("key"), F.timestamp_seconds("id").alias("at"))
+        assert _shuffles(with_neighbors(rows, "key", prev_cols=["at"], order=["at"])) == 4
+    finally:
+        spark.conf.set(limit, before)
